@@ -135,3 +135,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
         root = root[len("file:"):]
     path = os.path.join(root, "queuetables", f"{job}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` reliably under ``spark.checkpoint.dir``, cutting its lineage."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+        else:
+            work_dir(spark, "checkpoint")
+    return df.checkpoint(eager=True)
