@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from queuetables.plans.decoding import decoder_for, require_compatible_schemas, settings_by_queue
 from queuetables.sources import tables as S
 from queuetables.streaming.ingest import METRICS_SCHEMA, IngestPaths, ingest, outcome_metrics, quarantine_rows
-from queuetables.streaming.runner import read_epochs, run_available, write_epoch
+from queuetables.streaming.runner import epochs, read_epochs, run_available, write_epoch
 
 ENVELOPE = ["channel_id", "delivery_tag", "received_at"]
 MESSAGE_ID = F.col("props.message_id").alias("message_id")
@@ -118,3 +118,46 @@ def ingest_by_queue_settings(spark: SparkSession, root: str) -> DataFrame:
         "queue", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("deliveries", "decoded", "quarantined")]
     )
 
+
+
+def replay_quarantined(
+    spark: SparkSession, paths: IngestPaths, decode, record_columns, quarantine_schema
+) -> DataFrame:
+    """Decode a job's quarantined rows again; move the ones that now decode.
+
+    Recovered rows are appended once to the typed table and removed from quarantine;
+    the rest stay, with their new error code. Returns one row per quarantined row with
+    ``outcome`` ('recovered' or 'quarantined') and ``error_code``. With unchanged
+    schemas nothing is recovered and nothing is written, so running it again changes
+    nothing.
+    """
+    q = read_epochs(spark, paths.quarantine, quarantine_schema, keep_epoch=True)
+    redecoded = decode(q.withColumnRenamed("error_code", "previous_code").drop("error_message"))
+    redecoded = S.checkpoint(redecoded)
+    outcomes = redecoded.select(
+        "channel_id", "delivery_tag",
+        F.when(F.col("error_code").isNull(), "recovered").otherwise("quarantined").alias("outcome"),
+        "error_code",
+    )
+    recovered = redecoded.where(F.col("error_code").isNull())
+    touched = [r["epoch"] for r in recovered.select("epoch").distinct().collect()]
+    if touched:
+        next_epoch = 1 + max(epochs(spark, paths.table) + epochs(spark, paths.quarantine))
+        write_epoch(recovered.select(*record_columns), paths.table, next_epoch)
+        for epoch in touched:
+            keep = redecoded.where((F.col("epoch") == epoch) & F.col("error_code").isNotNull())
+            write_epoch(keep.select(*[f.name for f in quarantine_schema.fields]), paths.quarantine, epoch)
+    return outcomes
+
+
+def replay_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Re-decode the telemetry rows that readings ingestion quarantined, with current schemas."""
+    queue = "telemetry.readings"
+    setting = settings_by_queue(spark, root)[queue]
+    subjects = S.subjects_from_rows(S.schema_rows(spark, root))
+    decode = decoder_for(setting, subjects)
+    paths = IngestPaths(S.work_dir(spark, "replay_quarantine"))
+    source = S.deliveries_stream(spark, root, queue)
+    ingest(source, decode, [*ENVELOPE, MESSAGE_ID, "value.*"], paths)
+    probe = quarantine_rows(decode(spark.createDataFrame([], source.schema)))
+    return replay_quarantined(spark, paths, decode, [*ENVELOPE, "message_id", "value.*"], probe.schema)

@@ -1,0 +1,43 @@
+"""Closing event time on a bounded stream.
+
+Windowed aggregations in append mode emit a window only once the watermark passes its
+end, and the watermark only moves when rows arrive. When a replay of landed data is
+finished, :class:`EventTimeCloser` appends one end-of-stream row whose event time is
+the largest Spark timestamp; the next micro-batch then moves the watermark past every
+window and the stream emits all of them, each exactly once.
+
+The end row carries nulls in every other column. It must pass the watermark operator
+unfiltered (Spark pushes filters on other columns below the watermark), so it lands in
+its own group, whose window never closes and is never emitted.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+END_OF_STREAM = dt.datetime(9999, 12, 31, 0, 0, 0)
+
+
+class EventTimeCloser:
+    """A side stream of end-of-stream rows, to union with a stream before its watermark."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: T.StructType, time_col: str):
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
+        self.time_col = time_col
+        os.makedirs(folder, exist_ok=True)
+
+    def stream(self) -> DataFrame:
+        return self.spark.readStream.schema(self.schema).parquet(self.folder)
+
+    def close(self) -> None:
+        """Append the end-of-stream row; the stream's next run flushes every window."""
+        row = {f.name: None for f in self.schema.fields}
+        row[self.time_col] = END_OF_STREAM
+        df = self.spark.createDataFrame([tuple(row[f.name] for f in self.schema.fields)], self.schema)
+        df.coalesce(1).write.mode("append").parquet(self.folder)

@@ -57,13 +57,18 @@ def read_epochs(spark: SparkSession, root: str, schema: T.StructType, keep_epoch
     return df if keep_epoch else df.drop("epoch")
 
 
-def _has_epochs(spark: SparkSession, root: str) -> bool:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
+def epochs(spark: SparkSession, root: str) -> list[int]:
+    """The micro-batch ids that have a folder under ``root``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return False
-    return any(st.getPath().getName().startswith("epoch=") for st in fs.listStatus(path))
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(path)]
+    return sorted(int(n[len("epoch="):]) for n in names if n.startswith("epoch="))
+
+
+def _has_epochs(spark: SparkSession, root: str) -> bool:
+    return bool(epochs(spark, root))
 
 
 def foreach_epoch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
