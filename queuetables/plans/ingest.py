@@ -19,7 +19,11 @@ from queuetables.streaming.ingest import METRICS_SCHEMA, IngestPaths, ingest, ou
 from queuetables.streaming.runner import epochs, read_epochs, run_available, write_epoch
 
 ENVELOPE = ["channel_id", "delivery_tag", "received_at"]
-MESSAGE_ID = F.col("props.message_id").alias("message_id")
+
+
+def message_id():
+    """The message id from the AMQP properties."""
+    return F.col("props.message_id").alias("message_id")
 
 
 def _queue_job(spark: SparkSession, root: str, queue: str, job: str, record_columns) -> DataFrame:
@@ -32,22 +36,22 @@ def _queue_job(spark: SparkSession, root: str, queue: str, job: str, record_colu
 
 def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
     """telemetry.readings into a typed readings table in the reader schema."""
-    return _queue_job(spark, root, "telemetry.readings", "ingest_readings", [*ENVELOPE, MESSAGE_ID, "value.*"])
+    return _queue_job(spark, root, "telemetry.readings", "ingest_readings", [*ENVELOPE, message_id(), "value.*"])
 
 
 def ingest_orders(spark: SparkSession, root: str) -> DataFrame:
     """orders.events (frame byte 0x00) into a typed order-events table."""
-    return _queue_job(spark, root, "orders.events", "ingest_orders", [*ENVELOPE, MESSAGE_ID, "value.*"])
+    return _queue_job(spark, root, "orders.events", "ingest_orders", [*ENVELOPE, message_id(), "value.*"])
 
 
 def ingest_billing(spark: SparkSession, root: str) -> DataFrame:
     """billing.events (frame byte ASCII '2') into a typed billing-events table."""
-    return _queue_job(spark, root, "billing.events", "ingest_billing", [*ENVELOPE, MESSAGE_ID, "value.*"])
+    return _queue_job(spark, root, "billing.events", "ingest_billing", [*ENVELOPE, message_id(), "value.*"])
 
 
 def ingest_pageviews(spark: SparkSession, root: str) -> DataFrame:
     """web.sessions (headerless Avro) into a typed pageviews table."""
-    return _queue_job(spark, root, "web.sessions", "ingest_pageviews", [*ENVELOPE, MESSAGE_ID, "value.*"])
+    return _queue_job(spark, root, "web.sessions", "ingest_pageviews", [*ENVELOPE, message_id(), "value.*"])
 
 
 def ingest_app_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +61,7 @@ def ingest_app_logs(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_audit_raw(spark: SparkSession, root: str) -> DataFrame:
     """audit.raw into a table of raw bodies, passed through unchanged."""
-    return _queue_job(spark, root, "audit.raw", "ingest_audit_raw", [*ENVELOPE, MESSAGE_ID, F.col("value").alias("body")])
+    return _queue_job(spark, root, "audit.raw", "ingest_audit_raw", [*ENVELOPE, message_id(), F.col("value").alias("body")])
 
 
 def ingest_meter_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +91,7 @@ def ingest_all_queues(spark: SparkSession, root: str, out: str) -> DataFrame:
             for queue, decode in decoders.items():
                 decoded = decode(batch.where(F.col("queue") == queue)).persist()
                 table = os.path.join(out, "tables", queue)
-                write_epoch(decoded.where(F.col("error_code").isNull()).select(*ENVELOPE, MESSAGE_ID, "value"), table, epoch_id)
+                write_epoch(decoded.where(F.col("error_code").isNull()).select(*ENVELOPE, message_id(), "value"), table, epoch_id)
                 failures.append(quarantine_rows(decoded))
                 counts.append(outcome_metrics(decoded).collect())
                 decoded.unpersist()
@@ -158,6 +162,6 @@ def replay_quarantine(spark: SparkSession, root: str) -> DataFrame:
     decode = decoder_for(setting, subjects)
     paths = IngestPaths(S.work_dir(spark, "replay_quarantine"))
     source = S.deliveries_stream(spark, root, queue)
-    ingest(source, decode, [*ENVELOPE, MESSAGE_ID, "value.*"], paths)
+    ingest(source, decode, [*ENVELOPE, message_id(), "value.*"], paths)
     probe = quarantine_rows(decode(spark.createDataFrame([], source.schema)))
     return replay_quarantined(spark, paths, decode, [*ENVELOPE, "message_id", "value.*"], probe.schema)
