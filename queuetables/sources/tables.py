@@ -48,7 +48,7 @@ def deliveries_stream(spark: SparkSession, root: str, queue: str | None = None,
     micro-batches; the schema is taken from the files already there.
     """
     use_utc(spark)
-    schema = table(spark, root, "deliveries").schema
+    schema = spark.read.option("pathGlobFilter", "deliveries*.parquet").parquet(root).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", "deliveries*.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
