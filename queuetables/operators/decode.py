@@ -324,3 +324,98 @@ def outcome_counts(decoded: DataFrame) -> list[Column]:
         F.count_if(F.col("error_code").isNull()).alias("records"),
         F.count_if(F.col("error_code").isNotNull()).alias("failures"),
     ]
+
+
+# ------------------------------------------------------------- checks over queues
+
+
+def check_by_queue(df: DataFrame, specs: Mapping[str, tuple], queue: str = "queue", body: str = "body") -> DataFrame:
+    """Add ``error_code`` and ``error_message`` for rows of many queues in one pass.
+
+    ``specs`` maps a queue name to its format: ``("raw",)``, ``("text",)``,
+    ``("avro", writer_json, reader_json)``, ``("framed_avro", writer_json, reader_json,
+    magic)``, ``("versioned_avro", {tag: writer_json}, reader_json)`` or ``("custom",
+    decoder)``. Frame and tag checks are expressions; every Avro read and custom decoder
+    runs in a single Arrow UDF call per batch of rows, whatever the number of queues, so
+    the deliveries are scanned once. Rows of queues not in ``specs`` get null codes.
+    Values are not built: use the per-format decoders for typed tables.
+    """
+    b, q = F.col(body), F.col(queue)
+    tag = first_byte(b)
+    readers: dict[str, tuple] = {}
+    pre_code = F.when(b.isNull(), F.lit(NULL_BODY))
+    pre_msg = F.when(b.isNull(), F.lit("body is null"))
+    python_rows = F.lit(False)
+    python_kind: dict[str, str] = {}
+    for name, spec in specs.items():
+        fmt = spec[0]
+        mine = q == F.lit(name)
+        if fmt in ("raw", "text"):
+            continue
+        if fmt == "custom":
+            readers[name] = ("custom", spec[1])
+            python_rows = python_rows | (mine & b.isNotNull())
+            python_kind[name] = DECODER_ERROR
+            continue
+        pre_code = pre_code.when(mine & (F.length(b) == 0), F.lit(EMPTY_BODY))
+        pre_msg = pre_msg.when(mine & (F.length(b) == 0), F.lit("body is empty"))
+        if fmt == "avro":
+            readers[name] = ("avro", {None: spec[1]}, spec[2])
+        elif fmt == "framed_avro":
+            magic = int(spec[3])
+            bad = mine & (tag != F.lit(magic))
+            pre_code = pre_code.when(bad, F.lit(BAD_MAGIC))
+            pre_msg = pre_msg.when(bad, F.format_string("first byte is 0x%02X, expected 0x%02X", tag, F.lit(magic)))
+            readers[name] = ("avro", {None: spec[1]}, spec[2])
+        elif fmt == "versioned_avro":
+            known = [int(t) for t in spec[1]]
+            bad = mine & ~tag.isin(known)
+            pre_code = pre_code.when(bad, F.lit(UNKNOWN_VERSION))
+            pre_msg = pre_msg.when(bad, F.format_string("no schema for tag %d", tag))
+            readers[name] = ("avro", {int(t): js for t, js in spec[1].items()}, spec[2])
+        else:
+            raise ValueError(f"unknown format {fmt!r} for queue {name}")
+        python_rows = python_rows | mine
+        python_kind[name] = MALFORMED
+        for w in readers[name][1].values():
+            ok, why = A.check_compatible(w, readers[name][2])
+            if not ok:
+                raise A.AvroResolutionError(f"queue {name}: a writer schema cannot be read with the reader: {why}")
+
+    frame_kind = {n: readers[n][0] == "avro" and specs[n][0] in ("framed_avro", "versioned_avro") for n in readers}
+    items = tuple(readers.items())
+
+    def check_batch(queues: pa.Array, tags: pa.Array, bodies: pa.Array) -> pa.Array:
+        compiled = {}
+        for name, spec in items:
+            if spec[0] == "custom":
+                compiled[name] = {None: spec[1]}
+            else:
+                compiled[name] = {t: A.compile_reader(w, spec[2]) for t, w in spec[1].items()}
+        errors = []
+        for name, t, raw in zip(queues.to_pylist(), tags.to_pylist(), bodies.to_pylist()):
+            if raw is None or name not in compiled:
+                errors.append(None)
+                continue
+            fns = compiled[name]
+            payload = raw[1:] if frame_kind[name] else raw
+            fn = fns.get(t if None not in fns else None)
+            if fn is None:
+                errors.append(f"no schema for tag {t}")
+                continue
+            try:
+                fn(payload)
+                errors.append(None)
+            except Exception as e:
+                errors.append(f"{type(e).__name__}: {e}" if python_kind[name] == MALFORMED else (str(e) or type(e).__name__))
+        return pa.array(errors, type=pa.string())
+
+    check = F.arrow_udf(check_batch, T.StringType()).asNondeterministic()
+    out = df.withColumn("_check", check(q, tag, F.when(pre_code.isNull() & python_rows, b)))
+    err = F.col("_check")
+    kind = None
+    for name, k in python_kind.items():
+        kind = F.when(q == F.lit(name), F.lit(k)) if kind is None else kind.when(q == F.lit(name), F.lit(k))
+    code = pre_code.when(err.isNotNull(), kind if kind is not None else F.lit(MALFORMED))
+    message = pre_msg.otherwise(err)
+    return out.withColumns({"error_code": code, "error_message": F.when(code.isNotNull(), message)}).drop("_check")

@@ -139,28 +139,41 @@ def decode_with(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------- quarantine
 
 
-def decoded_by_settings(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """All deliveries of configured queues, each decoded by its queue's decoder.
-
-    Returns ``columns`` plus ``error_code`` and ``error_message``. Every branch filters
-    the deliveries by queue, so a landing table partitioned by queue is read once.
-    """
-    settings = settings_by_queue(spark, root)
+def format_specs(spark: SparkSession, root: str, custom=None) -> dict[str, tuple]:
+    """Each configured queue's format, in the form :func:`check_by_queue` takes."""
+    custom = CUSTOM_DECODERS if custom is None else custom
     subjects = S.subjects_from_rows(S.schema_rows(spark, root))
-    parts = []
-    for queue, setting in sorted(settings.items()):
-        dec = decoder_for(setting, subjects)(S.deliveries(spark, root, queue))
-        parts.append(dec.select(*columns, "error_code", "error_message"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    specs = {}
+    for queue, s in settings_by_queue(spark, root).items():
+        fmt = s["payload_format"]
+        if fmt in ("raw", "text"):
+            specs[queue] = (fmt,)
+        elif fmt == "custom":
+            specs[queue] = ("custom", custom[queue][0])
+        else:
+            subj = subjects[s["subject"]]
+            if fmt == "avro":
+                specs[queue] = ("avro", subj.untagged, subj.reader)
+            elif fmt == "framed_avro":
+                magic = int(s["magic_byte"])
+                specs[queue] = ("framed_avro", subj.writers.get(magic, subj.reader), subj.reader, magic)
+            else:
+                writers = {int(t): js for t, js in subj.writers.items() if t is not None}
+                specs[queue] = ("versioned_avro", writers, subj.reader)
+    return specs
 
 
 def quarantine_undecodable(spark: SparkSession, root: str) -> DataFrame:
-    """Every delivery that its queue's decoder rejects, with the body and the reason."""
-    df = decoded_by_settings(spark, root, ["queue", "channel_id", "delivery_tag", "received_at", "body"])
-    return df.where(F.col("error_code").isNotNull()).select(*QUARANTINE_COLUMNS)
+    """Every delivery that its queue's decoder rejects, with the body and the reason.
+
+    One scan of the deliveries and one Arrow UDF call per batch check every queue's
+    format at once; only configured queues are checked.
+    """
+    specs = format_specs(spark, root)
+    d = S.deliveries(spark, root).where(F.col("queue").isin(list(specs)))
+    d = d.select("queue", "channel_id", "delivery_tag", "received_at", "body")
+    checked = D.check_by_queue(d, specs)
+    return checked.where(F.col("error_code").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
