@@ -189,10 +189,12 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_examples(spark: SparkSession, root: str, per_kind: int = 3) -> DataFrame:
     """Up to ``per_kind`` example bodies per queue and error code, the earliest received.
 
+    Rows equal in (channel_id, delivery_tag) are copies of one delivery and count once.
+
     ``row_number() <= k`` lets Spark keep only the first k rows of each group on the map
     side before the shuffle, so a kind with millions of rows costs no more than a small one.
     """
-    q = quarantine_undecodable(spark, root).dropDuplicates()
+    q = quarantine_undecodable(spark, root).dropDuplicates(["channel_id", "delivery_tag"])
     w = Window.partitionBy("queue", "error_code").orderBy("received_at", "channel_id", "delivery_tag")
     ranked = q.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_kind)
     return ranked.select(

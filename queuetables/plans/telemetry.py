@@ -50,9 +50,8 @@ def device_last_seen(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_devices(spark: SparkSession, root: str, hours: int = STALE_AFTER_HOURS) -> DataFrame:
     """Devices silent for more than ``hours`` before the latest reading of all devices."""
-    r = readings(spark, root)
-    latest = r.select(F.max("ts")).scalar()
-    last = r.groupBy("device_id").agg(F.max("ts").alias("last_ts"))
+    last = readings(spark, root).groupBy("device_id").agg(F.max("ts").alias("last_ts"))
+    latest = last.select(F.max("last_ts")).scalar()
     silent = (F.unix_micros(latest) - F.unix_micros("last_ts")) / F.lit(3_600_000_000.0)
     return last.withColumn("hours_silent", silent).where(F.col("hours_silent") > hours)
 

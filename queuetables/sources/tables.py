@@ -41,11 +41,19 @@ def deliveries(spark: SparkSession, root: str, queue: str | None = None) -> Data
     return df if queue is None else df.where(F.col("queue") == queue)
 
 
-def deliveries_stream(spark: SparkSession, root: str, queue: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+# Landing files per micro-batch when a stream catches up on a backlog; bounds the
+# size of each micro-batch (and of what foreachBatch sinks cache) on large backfills.
+FILES_PER_BATCH = 1000
+
+
+def deliveries_stream(
+    spark: SparkSession, root: str, queue: str | None = None, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """Landed deliveries read as a stream of files from the folder ``root``.
 
     New landing files under ``root`` named ``deliveries*.parquet`` become new
-    micro-batches; the schema is taken from the files already there.
+    micro-batches of at most ``files_per_batch`` files; the schema is taken from the
+    files already there.
     """
     use_utc(spark)
     schema = spark.read.option("pathGlobFilter", "deliveries*.parquet").parquet(root).schema
