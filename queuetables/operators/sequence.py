@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from queuetables.sources.tables import checkpoint
+
 
 def with_previous(
     df: DataFrame,
@@ -73,7 +75,8 @@ def nearest_rank_percentiles(
     Returns one row per group with ``n`` and one column ``p<p>`` per percent, plus
     ``max``. Works by sorting all values globally (range partitioning splits large
     groups across tasks), numbering rows inside each sorted partition, and offsetting
-    by the row counts of earlier partitions - a table with one row per partition.
+    by the row counts of earlier partitions - a table with one row per partition. The
+    numbered rows are checkpointed under ``spark.checkpoint.dir`` and read three times.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -81,6 +84,9 @@ def nearest_rank_percentiles(
     ordered = vals.repartitionByRange(n_parts, "g", "v").sortWithinPartitions("g", "v")
     ids = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     ids = ids.withColumn("_local", F.col("_mid") - (F.col("_pid").cast("bigint") * F.lit(1 << 33)))
+    # Materialize the numbered rows once: they are used three times below, and the
+    # numbering must be the same in each use.
+    ids = checkpoint(ids.select("g", "v", "_pid", "_local"))
     sizes = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     w_all = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(w_all), F.lit(0))).select("_pid", "_offset")
@@ -104,3 +110,37 @@ def nearest_rank_percentiles(
     return wide.select(
         F.col("g").alias(group), "n", *[F.col(str(p)).alias(f"p{p}") for p in percents], "max"
     )
+
+
+def trailing_mean(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    value: Column,
+    preceding: int,
+    out: str = "trailing_mean",
+) -> DataFrame:
+    """Add ``out``: the mean of non-null ``value`` over each row and up to ``preceding``
+    rows before it, in ``order`` within ``keys``.
+
+    Windows run per (key, block) only. Each block borrows the ``preceding`` rows before it
+    from a table of block tails (the last ``preceding`` rows of every block, taken with a
+    map-side group limit), joined on exact positions, so no task ever holds a whole key.
+    ``order`` must order rows uniquely within a key and ``block`` must follow it.
+    """
+    keys, order = list(keys), list(order)
+    rows = df.withColumns({"_block": block, "_v": value, "_own": F.lit(True)})
+    desc = Window.partitionBy(*keys, "_block").orderBy(*[F.col(c).desc() for c in order])
+    tails = rows.withColumn("_r", F.row_number().over(desc)).where(F.col("_r") <= preceding).drop("_r")
+    tails = tails.withColumn("_tpos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    starts = tails.groupBy(*keys, "_block").agg(F.min("_tpos").alias("_start"))
+    serve = tails.select(
+        *keys, *order, "_v", "_tpos", F.explode(F.sequence(F.lit(1), F.lit(preceding))).alias("_d")
+    ).withColumn("_start", F.col("_tpos") + F.col("_d"))
+    borrowed = serve.join(starts, [*keys, "_start"]).where(F.col("_start") - F.col("_tpos") <= preceding)
+    context = borrowed.select(*keys, "_block", *order, "_v", F.lit(False).alias("_own"))
+    both = rows.unionByName(context, allowMissingColumns=True)
+    frame = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(-preceding, 0)
+    means = both.withColumn(out, F.avg("_v").over(frame)).where("_own")
+    return means.drop("_block", "_v", "_own")

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from queuetables.operators.sequence import trailing_mean
 from queuetables.plans.common import decoded_records, not_nan
 
 PIVOT_METRICS = ["temperature", "humidity", "pressure", "co2", "battery", "rssi", "voltage"]
@@ -78,13 +78,15 @@ def readings_hourly_by_account(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readings_moving_average(spark: SparkSession, root: str, window: int = MOVING_WINDOW) -> DataFrame:
-    """Per device and metric, the mean of each reading and its ``window - 1`` predecessors."""
-    r = readings(spark, root)
-    w = Window.partitionBy("device_id", "metric").orderBy("ts", "channel_id", "delivery_tag")
-    w = w.rowsBetween(-(window - 1), 0)
-    return r.select(
-        "channel_id", "delivery_tag", "device_id", "metric", "ts", "value",
-        F.avg(not_nan("value")).over(w).alias("moving_avg"),
+    """Per device and metric, the mean of each reading and its ``window - 1`` predecessors.
+
+    Computed per device and day, with the last readings of earlier days borrowed, so a
+    device with a very large share of readings is still spread over many tasks.
+    """
+    r = readings(spark, root).select("channel_id", "delivery_tag", "device_id", "metric", "ts", "value")
+    return trailing_mean(
+        r, ["device_id", "metric"], ["ts", "channel_id", "delivery_tag"], F.to_date("ts"),
+        not_nan("value"), window - 1, "moving_avg",
     )
 
 

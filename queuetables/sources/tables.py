@@ -66,10 +66,10 @@ def deliveries_stream(
 
 def collect_config(df: DataFrame, what: str) -> list:
     """Collect a configuration table to the driver after checking it is small."""
-    n = df.count()
-    if n > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has {n} rows; configuration tables are limited to {MAX_CONFIG_ROWS}")
-    return df.collect()
+    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
+    if len(rows) > MAX_CONFIG_ROWS:
+        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
+    return rows
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from queuetables.operators import batching as B
-from queuetables.operators.sequence import nearest_rank_percentiles, with_previous
+from queuetables.operators.sequence import nearest_rank_percentiles, trailing_mean, with_previous
 
 
 def test_with_previous_matches_plain_lag(spark):
@@ -78,3 +78,22 @@ def test_batching_plan_shuffles_once(spark):
     df = spark.createDataFrame([("k", 1, 0)], "k string, tag long, t_us long").withColumn("ts", F.timestamp_micros("t_us"))
     plan = B.batch_by_size_or_age(df, ["k"], "tag", "ts", 7, 1000)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_trailing_mean_matches_brute_force(spark):
+    rng = random.Random(8)
+    rows = []
+    for key, n in (("hot", 2000), ("sparse", 9), ("one", 1)):
+        ts = sorted(rng.sample(range(200_000), n))
+        for i, t in enumerate(ts):
+            v = None if rng.random() < 0.1 else float(rng.randint(0, 100))
+            rows.append((key, t, i, v))
+    df = spark.createDataFrame(rows, "k string, t long, i long, v double")
+    got = {(r["k"], r["i"]): r["m"] for r in trailing_mean(df, ["k"], ["t", "i"], F.floor(F.col("t") / 7000), F.col("v"), 4, "m").collect()}
+    assert len(got) == len(rows)
+    for key in ("hot", "sparse", "one"):
+        seq = sorted((t, i, v) for k, t, i, v in rows if k == key)
+        for pos, (t, i, v) in enumerate(seq):
+            window = [x[2] for x in seq[max(0, pos - 4): pos + 1] if x[2] is not None]
+            want = sum(window) / len(window) if window else None
+            assert (got[(key, i)] is None and want is None) or abs(got[(key, i)] - want) < 1e-9
