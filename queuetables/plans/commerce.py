@@ -196,3 +196,18 @@ SELECT w.queue, w.message_id, w.cur AS root_id, CAST(w.depth AS INTEGER) AS dept
 FROM walk w JOIN p ON p.queue = w.queue AND p.message_id = w.cur
 WHERE w.parent IS NULL
 """
+
+
+def order_event_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, order events sent more than once under different message ids (producer retries).
+
+    An order event is (order_id, status, ts); redeliveries and repeated rows share a
+    message id and do not count as retries.
+    """
+    e = order_events(spark, root).where(F.col("message_id").isNotNull())
+    per_event = e.groupBy("order_id", "status", "ts").agg(F.count_distinct("message_id").alias("ids"))
+    return per_event.groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("ids") > 1).alias("retried"),
+        F.sum(F.col("ids") - 1).cast("bigint").alias("extra_messages"),
+    )

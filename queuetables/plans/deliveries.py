@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from queuetables.operators import dedupe as DD
 from queuetables.operators import decode as D
@@ -324,3 +325,63 @@ WITH d AS (SELECT DISTINCT channel_id, delivery_tag, received_at,
            FROM deliveries WHERE queue = 'telemetry.readings')
 SELECT CAST(received_at AS DATE) AS day, tag, count(*) AS deliveries FROM d GROUP BY 1, 2
 """
+
+
+def content_type_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue and day: deliveries whose content type is missing or not the queue's usual one.
+
+    The usual type is the queue's most frequent non-null ``props.content_type`` (ties to
+    the smaller name). Counts are aggregated per (queue, day, type) before the usual
+    type is joined, so the join only sees small tables.
+    """
+    d = DD.distinct_deliveries(
+        S.deliveries(spark, root).withColumn("content_type", F.col("props.content_type")),
+        ["queue", "received_at", "content_type"],
+    )
+    per_type = d.groupBy("queue", F.to_date("received_at").alias("day"), "content_type").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    totals = per_type.where(F.col("content_type").isNotNull()).groupBy("queue", "content_type").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy("queue").orderBy(F.desc("n"), "content_type")
+    usual = totals.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
+        "queue", F.col("content_type").alias("usual_content_type")
+    )
+    joined = per_type.join(usual, "queue", "left")
+    ct, u = F.col("content_type"), F.col("usual_content_type")
+    return joined.groupBy("queue", "day", "usual_content_type").agg(
+        F.sum("n").alias("deliveries"),
+        F.coalesce(F.sum(F.when(ct.isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("missing"),
+        F.coalesce(F.sum(F.when(ct.isNotNull() & (ct != u), F.col("n"))), F.lit(0)).cast("bigint").alias("wrong"),
+    )
+
+
+CONTENT_TYPE_DRIFT_SQL = """
+WITH d AS (SELECT DISTINCT channel_id, delivery_tag, queue, received_at, props.content_type AS ct FROM deliveries),
+c AS (SELECT queue, ct, count(*) AS n FROM d WHERE ct IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT queue, ct AS usual FROM (
+        SELECT *, row_number() OVER (PARTITION BY queue ORDER BY n DESC, ct) AS r FROM c) WHERE r = 1)
+SELECT d.queue, CAST(d.received_at AS DATE) AS day, u.usual AS usual_content_type, count(*) AS deliveries,
+       count(*) FILTER (WHERE d.ct IS NULL) AS missing,
+       count(*) FILTER (WHERE d.ct IS NOT NULL AND d.ct <> u.usual) AS wrong
+FROM d LEFT JOIN u ON d.queue = u.queue GROUP BY 1, 2, 3
+"""
+
+
+def publish_confirm_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue and broker confirm state: published messages, and how many landed or not."""
+    landed = _landed(spark, root).select("queue", "message_id", F.lit(True).alias("_landed"))
+    p = _published(spark, root).join(landed, ["queue", "message_id"], "left")
+    return p.groupBy("queue", "confirmed").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("_landed").isNotNull()).alias("landed"),
+        F.count_if(F.col("_landed").isNull()).alias("not_landed"),
+    )
+
+
+PUBLISH_CONFIRM_GAPS_SQL = """
+WITH p AS (SELECT queue, message_id, bool_or(confirmed) AS confirmed FROM publish_log GROUP BY 1, 2),
+l AS (SELECT DISTINCT queue, props.message_id AS message_id FROM deliveries WHERE props.message_id IS NOT NULL)
+SELECT p.queue, p.confirmed, count(*) AS messages, count(l.message_id) AS landed,
+       count(*) - count(l.message_id) AS not_landed
+FROM p LEFT JOIN l ON p.queue = l.queue AND p.message_id = l.message_id GROUP BY 1, 2
+"""

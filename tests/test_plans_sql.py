@@ -21,6 +21,8 @@ CASES = [
     (PD.oversized_messages, PD.OVERSIZED_MESSAGES_SQL),
     (PD.queue_coverage, PD.QUEUE_COVERAGE_SQL),
     (PD.version_mix_daily, PD.VERSION_MIX_DAILY_SQL),
+    (PD.content_type_drift, PD.CONTENT_TYPE_DRIFT_SQL),
+    (PD.publish_confirm_gaps, PD.PUBLISH_CONFIRM_GAPS_SQL),
     (PA.account_activity_daily, PA.ACCOUNT_ACTIVITY_DAILY_SQL),
     (PA.top_accounts_by_volume, PA.TOP_ACCOUNTS_BY_VOLUME_SQL),
     (PA.orphan_account_refs, PA.ORPHAN_ACCOUNT_REFS_SQL),
@@ -78,3 +80,21 @@ def test_heavy_hitters_include_the_hot_account(spark):
     assert must <= set(got)
     assert all(counts[a] >= 0.009 * total and abs(got[a] - counts[a]) <= 0.001 * total for a in got)
     assert 1000000007 in got
+
+
+def test_order_event_retries_match_brute_force(spark):
+    root = data_dir("sf0.01")
+    events = PC.order_events(spark, root).collect()
+    ids = {}
+    for e in events:
+        if e["message_id"] is not None:
+            ids.setdefault((e["order_id"], e["status"], e["ts"]), set()).add(e["message_id"])
+    want = {}
+    for (_, _, ts), mids in ids.items():
+        day = ts.date()
+        w = want.setdefault(day, [0, 0, 0])
+        w[0] += 1
+        w[1] += len(mids) > 1
+        w[2] += len(mids) - 1
+    got = {r["day"]: [r["events"], r["retried"], r["extra_messages"]] for r in PC.order_event_retries(spark, root).collect()}
+    assert got == want
