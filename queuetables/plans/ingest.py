@@ -100,9 +100,7 @@ def ingest_all_queues(spark: SparkSession, root: str, out: str) -> DataFrame:
                 quarantine = quarantine.unionByName(f)
             write_epoch(quarantine, os.path.join(out, "quarantine"), epoch_id)
             rows = [r for c in counts for r in c]
-            batch.sparkSession.createDataFrame(rows, METRICS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-                os.path.join(metrics_path, f"epoch={epoch_id}")
-            )
+            write_epoch(batch.sparkSession.createDataFrame(rows, METRICS_SCHEMA).coalesce(1), metrics_path, epoch_id)
         finally:
             batch.unpersist()
 

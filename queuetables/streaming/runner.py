@@ -1,14 +1,18 @@
 """Running streams to completion and the epoch-keyed tables they write.
 
 Stream outputs here are written from ``foreachBatch`` into one folder per micro-batch
-(``epoch=<id>``), in overwrite mode. When Spark replays a micro-batch after a failure it
-rewrites the same folder, so the output holds each batch exactly once even though the
-sink function runs at least once.
+and attempt (``epoch=<id>/attempt=<time>-<id>``). When Spark replays a micro-batch after
+a failure, the new attempt gets its own folder; readers take, for each micro-batch, the
+newest attempt that Spark finished writing (it holds ``_SUCCESS``). The output thus
+holds each batch exactly once although the sink function runs at least once, and no
+earlier output is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,39 +40,55 @@ def run_available(writer, checkpoint: str, timeout_s: int = RUN_TIMEOUT_S):
     return q
 
 
-def epoch_path(root: str, epoch_id: int) -> str:
-    return os.path.join(root, f"epoch={epoch_id}")
+def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
+    """Write one micro-batch's rows as a new attempt folder of that micro-batch."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(os.path.join(root, f"epoch={epoch_id}", f"attempt={attempt}"))
 
 
-def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(epoch_path(root, epoch_id))
+def _fs(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def read_epochs(spark: SparkSession, root: str, schema: T.StructType, keep_epoch: bool = False) -> DataFrame:
-    """All rows written by :func:`write_epoch` under ``root``; empty when none were."""
-    if not _has_epochs(spark, root):
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn("epoch", F.lit(None).cast("bigint")) if keep_epoch else empty
-    full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
-    df = spark.read.schema(full).option(
-        "basePath", root
-    ).parquet(os.path.join(root, "epoch=*"))
-    return df if keep_epoch else df.drop("epoch")
+def _children(spark: SparkSession, path: str) -> list[str]:
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def epoch_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """For each micro-batch with a finished attempt under ``root``, its newest one."""
+    out = {}
+    for name in _children(spark, root):
+        if not name.startswith("epoch="):
+            continue
+        epoch = int(name[len("epoch="):])
+        attempts = sorted((a for a in _children(spark, os.path.join(root, name)) if a.startswith("attempt=")), reverse=True)
+        for a in attempts:
+            done, fs = _fs(spark, os.path.join(root, name, a, "_SUCCESS"))
+            if fs.exists(done):
+                out[epoch] = os.path.join(root, name, a)
+                break
+    return out
 
 
 def epochs(spark: SparkSession, root: str) -> list[int]:
-    """The micro-batch ids that have a folder under ``root``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(path)]
-    return sorted(int(n[len("epoch="):]) for n in names if n.startswith("epoch="))
+    """The micro-batch ids that have a finished attempt under ``root``."""
+    return sorted(epoch_attempts(spark, root))
 
 
-def _has_epochs(spark: SparkSession, root: str) -> bool:
-    return bool(epochs(spark, root))
+def read_epochs(spark: SparkSession, root: str, schema: T.StructType, keep_epoch: bool = False) -> DataFrame:
+    """All rows written by :func:`write_epoch` under ``root``: one attempt per micro-batch."""
+    chosen = epoch_attempts(spark, root)
+    full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
+    if not chosen:
+        df = spark.createDataFrame([], full)
+    else:
+        df = spark.read.schema(full).option("basePath", root).parquet(*[chosen[e] for e in sorted(chosen)])
+    df = df.drop("attempt")
+    return df if keep_epoch else df.drop("epoch")
 
 
 def foreach_epoch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:

@@ -1,11 +1,12 @@
 """Merging micro-batches into a keyed state table.
 
 Each micro-batch is reduced to one row per key, merged with the table's current
-snapshot by a full outer join on the key, and written as a new snapshot folder; a small
-pointer file then names it. The merge functions used here are idempotent (greatest
-value, set union), so a micro-batch replayed after a failure leaves the table as it
-was. Files go through Hadoop's FileSystem API, so the table can live on any storage
-Spark writes to.
+snapshot by a full outer join on the key, and written as a new snapshot folder named
+after the micro-batch. The current snapshot is the newest folder that Spark finished
+writing (it holds ``_SUCCESS``), so a half-written snapshot is never read and nothing
+is overwritten. The merge functions used here are idempotent (greatest value, set
+union), so a micro-batch replayed after a failure leaves the table as it was. Paths go
+through Hadoop's FileSystem API, so the table can live on any storage Spark writes to.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from queuetables.streaming.runner import run_available
 
-POINTER = "_CURRENT"
+SNAPSHOT_PREFIX = "v"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -26,36 +27,21 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    p, fs = _fs(spark, path)
+def current_snapshot(spark: SparkSession, root: str) -> str | None:
+    """The newest complete snapshot folder under ``root`` (Spark wrote its _SUCCESS)."""
+    p, fs = _fs(spark, root)
     if not fs.exists(p):
         return None
-    stream = fs.open(p)
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a one-line file next to ``path`` and rename it into place."""
-    tmp = os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.{uuid.uuid4().hex}")
-    tp, fs = _fs(spark, tmp)
-    out = fs.create(tp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    dest, _ = _fs(spark, path)
-    if fs.exists(dest):
-        fs.delete(dest, False)
-    fs.rename(tp, dest)
-
-
-def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    name = read_text(spark, os.path.join(root, POINTER))
-    return os.path.join(root, name) if name else None
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if name.startswith(SNAPSHOT_PREFIX):
+            done, _ = _fs(spark, os.path.join(root, name, "_SUCCESS"))
+            if fs.exists(done):
+                return os.path.join(root, name)
+    return None
 
 
 def merge_stream(
@@ -77,9 +63,8 @@ def merge_stream(
         updates = reduce_batch(batch)
         snap = current_snapshot(spark, root)
         old = spark.read.parquet(snap) if snap else empty(spark)
-        name = f"v{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
+        name = f"{SNAPSHOT_PREFIX}{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
         merge(old, updates).write.parquet(os.path.join(root, name))
-        write_text_atomically(spark, os.path.join(root, POINTER), name)
 
     run_available(stream.writeStream.foreachBatch(write_batch), os.path.join(root, "_checkpoint"))
     spark = stream.sparkSession

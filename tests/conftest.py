@@ -90,7 +90,7 @@ def rows_of(pdf: pd.DataFrame, columns) -> list:
 
 
 def assert_same_rows(spark_df, ref_pdf: pd.DataFrame):
-    """The Spark result and the reference hold the same multiset of rows."""
+    """The Spark result and the expected rows hold the same multiset of rows."""
     got = spark_df.toPandas()
     cols = list(ref_pdf.columns)
     assert set(cols) <= set(got.columns), (list(got.columns), cols)

@@ -1,4 +1,4 @@
-"""Envelope jobs against the reference SQL beside them, on the test tables and the odd copy."""
+"""Envelope jobs against the expected SQL beside them, on the test tables and the odd copy."""
 
 import pytest
 

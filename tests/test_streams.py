@@ -17,7 +17,9 @@ from queuetables.plans.common import decoded_records, not_nan
 from queuetables.plans.decoding import decoder_for, settings_by_queue
 from queuetables.sources import tables as S
 from queuetables.streaming.batching import batch_stream
-from queuetables.streaming.ingest import IngestPaths, ingest, read_metrics
+from queuetables.operators import decode as D
+from queuetables.plans.ingest import replay_quarantined
+from queuetables.streaming.ingest import IngestPaths, ingest, quarantine_rows, read_metrics, read_quarantine
 
 SF = "sf0.01"
 
@@ -148,3 +150,30 @@ def test_stream_dedupe_keeps_one_row_per_message_within_the_hour(spark):
     keys = [(r["queue"], r["message_id"]) for r in rows if r["message_id"] is not None]
     assert len(keys) == len(set(keys))
     assert {r["channel_id"] for r in rows}
+
+
+def test_replay_moves_rows_that_now_decode_exactly_once(spark, scratch):
+    root = data_dir(SF)
+    queue = "telemetry.readings"
+    subj = S.subject(spark, root, "Reading")
+    writers = {int(t): js for t, js in subj.writers.items() if t is not None}
+    paths = IngestPaths(os.path.join(scratch, "out"))
+    cols = ["channel_id", "delivery_tag", "received_at", "value.*"]
+    decode_now = decoder_for(settings_by_queue(spark, root)[queue], S.subjects_from_rows(S.schema_rows(spark, root)))
+    before = ingest(S.deliveries_stream(spark, root, queue), decode_now, cols, paths).count()
+    q_schema = quarantine_rows(decode_now(spark.createDataFrame([], S.deliveries(spark, root).schema))).schema
+    quarantined = read_quarantine(spark, paths, q_schema).count()
+
+    # A newly registered writer for tag 4 (here the reader schema itself).
+    def decode_later(df):
+        return D.decode_versioned_avro(df, {**writers, 4: subj.reader}, subj.reader)
+
+    out = replay_quarantined(spark, paths, decode_later, cols, q_schema).collect()
+    recovered = sum(1 for r in out if r["outcome"] == "recovered")
+    assert len(out) == quarantined and recovered > 0
+    assert read_quarantine(spark, paths, q_schema).count() == quarantined - recovered
+    after = ingest(S.deliveries_stream(spark, root, queue), decode_now, cols, paths).count()
+    assert after == before + recovered
+    again = replay_quarantined(spark, paths, decode_later, cols, q_schema).collect()
+    assert not [r for r in again if r["outcome"] == "recovered"]
+    assert ingest(S.deliveries_stream(spark, root, queue), decode_now, cols, paths).count() == after
