@@ -279,8 +279,20 @@ def schema_compatibility_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def require_compatible_schemas(spark: SparkSession, root: str) -> None:
-    """Raise when any registered schema cannot be read into its subject's reader."""
-    bad = schema_compatibility_check(spark, root).where(~F.col("compatible")).limit(20).collect()
+    """Raise when any registered schema cannot be read into its subject's reader.
+
+    The schema table is configuration (read after a size check), so this pre-flight
+    check runs on the driver, before any job reads data.
+    """
+    rows = S.schema_rows(spark, root)
+    readers: dict[str, set] = {}
+    for r in rows:
+        if r["is_reader"]:
+            readers.setdefault(r["subject"], set()).add(r["schema_json"])
+    bad = []
+    for r in rows:
+        found = readers.get(r["subject"], set())
+        if len(found) != 1 or not A.check_compatible(r["schema_json"], next(iter(found)))[0]:
+            bad.append(f"{r['subject']}/{r['version_tag']}")
     if bad:
-        listed = ", ".join(f"{r['subject']}/{r['version_tag']}" for r in bad)
-        raise A.AvroResolutionError(f"incompatible schemas: {listed}")
+        raise A.AvroResolutionError(f"incompatible schemas: {', '.join(sorted(set(bad)))}")

@@ -9,6 +9,7 @@ has processed everything available.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,22 +87,27 @@ def ingest_all_queues(spark: SparkSession, root: str, out: str) -> DataFrame:
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
+        decoded = {q: decode(batch.where(F.col("queue") == q)).persist() for q, decode in decoders.items()}
         try:
-            failures, counts = [], []
-            for queue, decode in decoders.items():
-                decoded = decode(batch.where(F.col("queue") == queue)).persist()
-                table = os.path.join(out, "tables", queue)
-                write_epoch(decoded.where(F.col("error_code").isNull()).select(*ENVELOPE, message_id(), "value"), table, epoch_id)
-                failures.append(quarantine_rows(decoded))
-                counts.append(outcome_metrics(decoded).collect())
-                decoded.unpersist()
-            quarantine = failures[0]
-            for f in failures[1:]:
-                quarantine = quarantine.unionByName(f)
+            def write_table(queue: str) -> None:
+                records = decoded[queue].where(F.col("error_code").isNull()).select(*ENVELOPE, message_id(), "value")
+                write_epoch(records, os.path.join(out, "tables", queue), epoch_id)
+
+            # The queues' tables are independent jobs; submitting them together lets
+            # Spark run their tasks side by side instead of one small job at a time.
+            with ThreadPoolExecutor(max_workers=min(8, len(decoded))) as pool:
+                list(pool.map(write_table, decoded))
+            parts = list(decoded.values())
+            quarantine = quarantine_rows(parts[0])
+            metrics = outcome_metrics(parts[0])
+            for dec in parts[1:]:
+                quarantine = quarantine.unionByName(quarantine_rows(dec))
+                metrics = metrics.unionByName(outcome_metrics(dec))
             write_epoch(quarantine, os.path.join(out, "quarantine"), epoch_id)
-            rows = [r for c in counts for r in c]
-            write_epoch(batch.sparkSession.createDataFrame(rows, METRICS_SCHEMA).coalesce(1), metrics_path, epoch_id)
+            write_epoch(metrics.coalesce(1), metrics_path, epoch_id)
         finally:
+            for dec in decoded.values():
+                dec.unpersist()
             batch.unpersist()
 
     run_available(source.writeStream.foreachBatch(write_batch), os.path.join(out, "checkpoint"))
