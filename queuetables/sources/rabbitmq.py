@@ -28,6 +28,7 @@ connection (see :class:`PikaConnection` for the interface); the default uses ``p
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import importlib
 import json
@@ -216,6 +217,26 @@ class QueueOptions:
     factory: str | None
     client_options: dict
     landing: str | None
+    per_queue: dict
+
+    # Per-queue overrides accepted in the ``queueSettings`` JSON option.
+    OVERRIDES = {
+        "numConsumers": ("consumers", int),
+        "maxMessagesPerBatch": ("max_messages", lambda v: min(int(v), MAX_PREFETCH)),
+        "maxWaitMs": ("max_wait_ms", int),
+        "acknowledge": ("acknowledge", lambda v: str(v).lower() == "true"),
+        "username": ("username", str),
+        "password": ("password", str),
+    }
+
+    def for_queue(self, queue: str) -> "QueueOptions":
+        """These options with the queue's own settings applied."""
+        changes = {}
+        for key, value in self.per_queue.get(queue, {}).items():
+            if key in self.OVERRIDES and value is not None:
+                field_name, conv = self.OVERRIDES[key]
+                changes[field_name] = conv(value)
+        return dataclasses.replace(self, queues=[queue], **changes)
 
     @classmethod
     def parse(cls, options: dict) -> "QueueOptions":
@@ -234,6 +255,7 @@ class QueueOptions:
             max_attempts=int(o["maxconnectattempts"]), acknowledge=o["acknowledge"].lower() == "true",
             peek_limit=int(o["peeklimit"]), factory=o.get("clientfactory"),
             client_options=json.loads(o.get("clientoptions") or "{}"), landing=o.get("landingpath"),
+            per_queue=json.loads(o.get("queuesettings") or "{}"),
         )
 
     def open_channel(self, factory: Callable[..., Any] | None = None):
@@ -421,16 +443,19 @@ class QueueStreamReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict):
         batch = int(end["tick"])
-        return [QueuePartition(q, s, batch) for q in self.opts.queues for s in range(self.opts.consumers)]
+        return [
+            QueuePartition(q, s, batch) for q in self.opts.queues for s in range(self.opts.for_queue(q).consumers)
+        ]
 
-    def read(self, partition: QueuePartition) -> Iterator[tuple]:
+    def read(self, partition: QueuePartition) -> Iterator[pa.RecordBatch]:
+        """The partition's landed rows as Arrow batches, consuming the queue first if needed."""
         folder = os.path.join(self.opts.landing, partition.queue, f"batch-{partition.batch}", f"slot-{partition.slot}")
         if os.path.exists(os.path.join(folder, "_COMPLETE")):
             files = sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.startswith("part-"))
         else:
-            files = consume_batches(self.opts, partition.queue, folder, factory=self.factory)
+            files = consume_batches(self.opts.for_queue(partition.queue), partition.queue, folder, factory=self.factory)
         for f in files:
-            yield from read_landing_file(f)
+            yield from pq.read_table(f, schema=LANDING_SCHEMA).to_batches()
 
     def commit(self, end: dict) -> None:
         pass
@@ -445,7 +470,8 @@ class QueuePeekReader(DataSourceReader):
         return [QueuePartition(q, 0, 0) for q in self.opts.queues]
 
     def read(self, partition: QueuePartition) -> Iterator[tuple]:
-        conn, channel = self.opts.open_channel(self.factory)
+        opts = self.opts.for_queue(partition.queue)
+        conn, channel = opts.open_channel(self.factory)
         try:
             channel.qos(min(self.opts.peek_limit, MAX_PREFETCH))
             taken = 0
@@ -517,6 +543,27 @@ def options_from_settings(setting, **extra) -> dict:
     return opts
 
 
+def options_for_queues(settings: list, **extra) -> dict:
+    """Source options reading every ``queue_settings`` row's queue in one stream.
+
+    Connection settings come from the first row; each queue keeps its own consumers,
+    batch limits, acknowledgement and user name through ``queueSettings``.
+    """
+    opts = options_from_settings(settings[0], **extra)
+    opts.pop("queue")
+    opts["queues"] = ",".join(s["queue"] for s in settings)
+    opts["queueSettings"] = json.dumps(
+        {
+            s["queue"]: {
+                "numConsumers": s["consumers"], "maxMessagesPerBatch": s["max_messages"],
+                "maxWaitMs": s["max_wait_ms"], "acknowledge": bool(s["acknowledge"]), "username": s["username"],
+            }
+            for s in settings
+        }
+    )
+    return opts
+
+
 def describe(opts: dict) -> str:
     """Options as JSON with the password removed, for logs."""
     return json.dumps({k: v for k, v in opts.items() if k != "password"}, sort_keys=True)
