@@ -274,6 +274,8 @@ def _row(queue: str, channel_id: str, d: Delivery, received_at: dt.datetime) ->
     props = {k: (d.props or {}).get(k) for k in PROP_FIELDS}
     if props["headers"] is not None:
         props["headers"] = [dict(h) for h in props["headers"]]
+    if props["sent_at"] is not None:
+        props["sent_at"] = _utc(props["sent_at"])
     return {
         "queue": queue, "channel_id": channel_id, "delivery_tag": d.delivery_tag, "received_at": received_at,
         "redelivered": d.redelivered, "exchange": d.exchange, "routing_key": d.routing_key, "props": props,
@@ -346,7 +348,10 @@ def _as_tuple(r: dict) -> tuple:
     )
 
 
-def _utc(ts: dt.datetime) -> dt.datetime:
+def _utc(ts) -> dt.datetime:
+    """A client's timestamp as an aware UTC datetime (naive values are taken as UTC)."""
+    if hasattr(ts, "to_pydatetime"):
+        ts = ts.to_pydatetime()
     return ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc)
 
 
