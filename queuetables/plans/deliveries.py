@@ -385,3 +385,27 @@ SELECT p.queue, p.confirmed, count(*) AS messages, count(l.message_id) AS landed
        count(*) - count(l.message_id) AS not_landed
 FROM p LEFT JOIN l ON p.queue = l.queue AND p.message_id = l.message_id GROUP BY 1, 2
 """
+
+
+def sent_to_received_lag(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Per queue, approximate percentiles of landing time minus the producer's send time.
+
+    ``props.sent_at`` has whole seconds, so lags are in seconds; deliveries without a send
+    time are left out and counted. Separates producer-side delay (before sending) from
+    what publish-to-landing latency measures.
+    """
+    d = DD.distinct_deliveries(
+        S.deliveries(spark, root).withColumn("sent_at", F.col("props.sent_at")), ["queue", "received_at", "sent_at"]
+    )
+    lag = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1e6)
+    q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
+    out = d.groupBy("queue").agg(
+        F.count("sent_at").alias("deliveries"),
+        F.count_if(F.col("sent_at").isNull()).alias("without_sent_at"),
+        q.alias("q"),
+        F.max(lag).alias("max_s"),
+    )
+    return out.select(
+        "queue", "deliveries", "without_sent_at",
+        F.col("q")[0].alias("p50_s"), F.col("q")[1].alias("p95_s"), F.col("q")[2].alias("p99_s"), "max_s",
+    )

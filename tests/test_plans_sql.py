@@ -98,3 +98,20 @@ def test_order_event_retries_match_brute_force(spark):
         w[2] += len(mids) - 1
     got = {r["day"]: [r["events"], r["retried"], r["extra_messages"]] for r in PC.order_event_retries(spark, root).collect()}
     assert got == want
+
+
+def test_sent_to_received_lag_ranks_within_tolerance(spark):
+    root = data_dir("sf0.01")
+    lags = duck(root).execute(
+        """SELECT queue, (epoch_us(received_at) - epoch_us(props.sent_at)) / 1e6 AS s
+           FROM (SELECT DISTINCT channel_id, delivery_tag, queue, received_at, props FROM deliveries)
+           WHERE props.sent_at IS NOT NULL"""
+    ).fetchdf()
+    got = {r["queue"]: r for r in PD.sent_to_received_lag(spark, root).collect()}
+    for queue, grp in lags.groupby("queue"):
+        vals = sorted(grp["s"])
+        n = len(vals)
+        assert got[queue]["deliveries"] == n
+        k = -(-50 * n // 100)
+        assert vals[max(0, k - 1 - n // 100)] <= got[queue]["p50_s"] <= vals[min(n - 1, k - 1 + n // 100)]
+        assert abs(got[queue]["max_s"] - vals[-1]) < 1e-6
