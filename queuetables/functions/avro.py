@@ -29,6 +29,10 @@ from pyspark.sql import types as T
 
 PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 
+# Read records with one generated function per (writer, reader) pair, primitive fields
+# inline (about twice as fast as chained closures); False keeps the closures only.
+GENERATE_RECORD_READERS = True
+
 # Largest element count accepted for one array or map whose items may take no bytes
 # (for example an array of nulls); bigger counts are treated as corrupt input.
 MAX_ZERO_SIZE_ITEMS = 1 << 20
@@ -711,6 +715,10 @@ def _record_reader(w: Record, r: Record, memo: dict) -> Reader:
             defaults[rf.name] = _default_value(rf.schema, rf.default)
     order = [f.name for f in r.fields]
     mutable_defaults = {k for k, v in defaults.items() if isinstance(v, (dict, list))}
+    if GENERATE_RECORD_READERS:
+        fast = _generated_record_reader(w, r, steps, by_name, by_alias, defaults, order, mutable_defaults)
+        if fast is not None:
+            return fast
 
     def read_record(b, p, n):
         out = dict.fromkeys(order)
@@ -725,6 +733,113 @@ def _record_reader(w: Record, r: Record, memo: dict) -> Reader:
     return read_record
 
 
+# Inline readers for primitive fields, used by the generated record readers. Each is a
+# block of Python that reads one value at position ``p`` of ``b`` (length ``n``) into ``v``.
+_VARINT = (
+    "v = 0; shift = 0\n"
+    "while True:\n"
+    "    if p >= n: raise ReadError('bytes ran out in a {kind}')\n"
+    "    c = b[p]; p += 1\n"
+    "    v |= (c & 127) << shift\n"
+    "    if c < 128: break\n"
+    "    shift += 7\n"
+    "    if shift >= {limit}: raise ReadError('varint longer than {nbytes} bytes')\n"
+    "v &= {mask}\n"
+    "v = (v >> 1) ^ -(v & 1)\n"
+)
+
+_INLINE = {
+    "long": _VARINT.format(kind="long", limit=70, nbytes=10, mask=0xFFFFFFFFFFFFFFFF),
+    "int": _VARINT.format(kind="int", limit=35, nbytes=5, mask=0xFFFFFFFF),
+    "double": (
+        "if p + 8 > n: raise ReadError('bytes ran out in a double')\n"
+        "v = unpack_double(b, p)[0]; p += 8\n"
+    ),
+    "float": (
+        "if p + 4 > n: raise ReadError('bytes ran out in a float')\n"
+        "v = unpack_float(b, p)[0]; p += 4\n"
+    ),
+    "boolean": (
+        "if p >= n: raise ReadError('bytes ran out in a boolean')\n"
+        "v = b[p] == 1; p += 1\n"
+    ),
+    "string": (
+        "size, p = read_length(b, p, n)\n"
+        "v = b[p:p + size].decode('utf-8', 'replace'); p += size\n"
+    ),
+    "bytes": (
+        "size, p = read_length(b, p, n)\n"
+        "v = b[p:p + size]; p += size\n"
+    ),
+}
+
+
+def _inline_block(w: Schema, r: Schema | None) -> str | None:
+    """Inline code reading a ``w`` value as ``r`` (None: skipped), or None when not simple."""
+    if w.kind not in _INLINE or w.kind == "bytes" and _is_decimal(w):
+        return None
+    if r is None:
+        return _INLINE[w.kind]
+    if r.kind == "union" or (r.kind == "bytes" and _is_decimal(r)):
+        return None
+    code = _INLINE[w.kind]
+    if w.kind == r.kind:
+        if w.kind == "long":
+            if w.logical in ("timestamp-millis", "local-timestamp-millis") or (
+                w.logical is None and r.logical in ("timestamp-millis", "local-timestamp-millis")
+            ):
+                code += "v = v * 1000\n"
+            elif r.logical != w.logical and not (w.logical is None and r.logical is None):
+                if not (w.logical in ("timestamp-micros", "local-timestamp-micros") and r.logical in (
+                        "timestamp-millis", "local-timestamp-millis", "timestamp-micros", "local-timestamp-micros")):
+                    return None
+        return code
+    if (w.kind, r.kind) in (("int", "long"),):
+        return code
+    if (w.kind, r.kind) in (("int", "float"), ("int", "double"), ("long", "float"), ("long", "double"), ("float", "double")):
+        return code + "v = float(v)\n"
+    if (w.kind, r.kind) == ("string", "bytes"):
+        return _INLINE["bytes"]
+    if (w.kind, r.kind) == ("bytes", "string"):
+        return _INLINE["string"]
+    return None
+
+
+def _generated_record_reader(w, r, steps, by_name, by_alias, defaults, order, mutable_defaults) -> Reader | None:
+    """One generated function reading a whole record; primitive fields are read inline.
+
+    Other fields call their already-resolved readers. Returns None if generation fails,
+    and the caller keeps the closure-based reader.
+    """
+    try:
+        env = {
+            "ReadError": AvroReadError, "read_long": _read_long, "read_int": _read_int,
+            "read_length": _read_length, "unpack_double": struct.Struct("<d").unpack_from,
+            "unpack_float": struct.Struct("<f").unpack_from, "copy": _copy,
+        }
+        lines = ["def read_record(b, p, n):"]
+        out_names = {}
+        for k, (wf, (name, rd)) in enumerate(zip(w.fields, steps)):
+            rf = by_name.get(wf.name) or by_alias.get(wf.name)
+            block = _inline_block(wf.schema, rf.schema if rf is not None else None)
+            if block is None:
+                env[f"R{k}"] = rd
+                block = f"v, p = R{k}(b, p, n)\n"
+            lines.extend("    " + line for line in block.rstrip("\n").split("\n"))
+            if name is not None:
+                lines.append(f"    f{k} = v")
+                out_names[name] = f"f{k}"
+        for j, (key, value) in enumerate(defaults.items()):
+            env[f"D{j}"] = value
+            out_names[key] = f"copy(D{j})" if key in mutable_defaults else f"D{j}"
+        items = ", ".join(f"{name!r}: {out_names[name]}" for name in order)
+        lines.append(f"    return {{{items}}}, p")
+        exec("\n".join(lines), env)
+        return env["read_record"]
+    except Exception:
+        return None
+
+
 def _plain_reader_memo(s: Schema, memo: dict) -> Reader:
     return _resolve(s, s, memo)
 

@@ -3,10 +3,12 @@
 import math
 import struct
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from conftest import data_dir
 from queuetables.functions import avro as A
 
 V1 = (
@@ -167,3 +169,44 @@ def test_arbitrary_bytes_never_raise_anything_else(body):
         r(body)
     except A.AvroReadError:
         pass
+
+
+@pytest.mark.parametrize("queue,subject,framing", [
+    ("telemetry.readings", "Reading", "tag"), ("orders.events", "OrderEvent", "frame"),
+    ("billing.events", "BillingEvent", "frame"), ("web.sessions", "PageView", "none"),
+])
+def test_generated_readers_equal_closure_readers(queue, subject, framing, monkeypatch):
+    root = data_dir("sf0.01")
+    con = duckdb.connect()
+    bodies = [bytes(b) for (b,) in con.execute(
+        f"SELECT body FROM read_parquet('{root}/deliveries.parquet') WHERE queue = '{queue}' AND octet_length(body) > 0"
+    ).fetchall()]
+    schemas = con.execute(
+        f"SELECT version_tag, schema_json, is_reader FROM read_parquet('{root}/avro_schemas.parquet') WHERE subject = '{subject}'"
+    ).fetchall()
+    reader = next(js for _, js, is_reader in schemas if is_reader)
+
+    def outcomes(generate):
+        monkeypatch.setattr(A, "GENERATE_RECORD_READERS", generate)
+        readers = {t: A.compile_reader(js, reader) for t, js, _ in schemas}
+        only = next(iter(readers.values()))
+        out = []
+        for b in bodies:
+            if framing == "tag":
+                rd, payload = readers.get(b[0]), b[1:]
+            elif framing == "frame":
+                rd, payload = only, b[1:]
+            else:
+                rd, payload = only, b
+            if rd is None:
+                out.append(("no schema", None))
+                continue
+            try:
+                out.append(("ok", rd(payload)))
+            except A.AvroReadError as e:
+                out.append(("error", str(e)))
+        return out
+
+    fast, slow = outcomes(True), outcomes(False)
+    assert repr(fast) == repr(slow)
+    assert sum(1 for kind, _ in fast if kind == "ok") > 0.9 * len(bodies)
