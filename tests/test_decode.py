@@ -2,6 +2,8 @@
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,3 +154,33 @@ def test_values_out_of_range_become_errors(spark):
 def test_arrow_values_helper(n):
     arr, bad = values_to_arrow([1] * n + [2**70], pa.int64())
     assert bad == [n] and arr.null_count == 1
+
+
+def test_decoding_never_shuffles(spark):
+    df = frame(spark, [b"\x00" + V1_BODY])
+    for out in (
+        D.decode_raw(df), D.decode_text(df), D.strip_magic_byte(df), D.decode_avro(df, V1),
+        D.decode_framed_avro(df, V1, 0), D.decode_versioned_avro(df, {1: V1}, V1),
+        D.decode_with(df, decode_meter_packed, METER_READING_TYPE),
+    ):
+        assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.binary(max_size=40)), min_size=1, max_size=200))
+def test_arbitrary_bodies_never_fail_a_job(spark, bodies):
+    df = frame(spark, bodies)
+    nested = (
+        '{"type": "record", "name": "N", "fields": [{"name": "xs", "type": {"type": "array", "items": '
+        '{"type": "map", "values": ["null", "double", "string"]}}}, {"name": "e", "type": '
+        '{"type": "enum", "name": "E", "symbols": ["A", "B"]}}, {"name": "d", "type": '
+        '{"type": "bytes", "logicalType": "decimal", "precision": 4, "scale": 2}}]}'
+    )
+    for decoded in (
+        D.decode_avro(df, nested), D.decode_framed_avro(df, V1, 0), D.decode_versioned_avro(df, {0: V1, 2: V1}, V1),
+        D.decode_with(df, decode_meter_packed, METER_READING_TYPE), D.decode_text(df, strict=True),
+    ):
+        records, quarantine = D.split_undecodable(decoded)
+        r = [x["id"] for x in records.collect()]
+        q = [x["id"] for x in quarantine.collect()]
+        assert sorted(r + q) == list(range(len(bodies)))
