@@ -336,8 +336,6 @@ def _read_int(b: bytes, p: int, n: int) -> tuple[int, int]:
     return (v >> 1) ^ -(v & 1), p
 
 
-
-
 def _read_length(b: bytes, p: int, n: int) -> tuple[int, int]:
     size, p = _read_long(b, p, n)
     if size < 0:
@@ -388,11 +386,6 @@ def _convert_out(s: Schema) -> Callable[[Any], Any] | None:
     return None
 
 
-def _plain_reader(s: Schema) -> Reader:
-    """Read a datum of ``s`` with no resolution (writer and reader are the same)."""
-    return _resolve(s, s)
-
-
 def _branch_key(s: Schema) -> str:
     return s.name if s.kind in ("record", "enum", "fixed") else s.kind
 

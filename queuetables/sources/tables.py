@@ -8,7 +8,6 @@ job truncates a time to a day or an hour.
 
 from __future__ import annotations
 
-import json
 import os
 import tempfile
 import uuid
@@ -21,9 +20,6 @@ from pyspark.sql import functions as F
 # This bound makes sure a mistaken path never pulls a data table through it.
 MAX_CONFIG_ROWS = 10_000
 
-ENVELOPE_COLUMNS = ("queue", "channel_id", "delivery_tag", "received_at", "redelivered", "body")
-
-
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; days and hours in every job are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -120,10 +116,6 @@ def queue_settings(spark: SparkSession, root: str) -> list:
     return collect_config(table(spark, root, "queue_settings"), "queue_settings")
 
 
-def schema_field_names(schema_json: str) -> list[str]:
-    return [f["name"] for f in json.loads(schema_json)["fields"]]
-
-
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job's outputs and stream checkpoints.
 

@@ -13,10 +13,8 @@ from __future__ import annotations
 import os
 import time
 import uuid
-from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Longest wait for one availableNow run before the query is stopped and reported.
@@ -91,14 +89,3 @@ def read_epochs(spark: SparkSession, root: str, schema: T.StructType, keep_epoch
     return df if keep_epoch else df.drop("epoch")
 
 
-def foreach_epoch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Wrap a micro-batch function so its input is computed once for all its outputs."""
-
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            fn(batch, epoch_id)
-        finally:
-            batch.unpersist()
-
-    return run
