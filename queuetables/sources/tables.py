@@ -81,10 +81,33 @@ class Subject:
         return self.writers.get(None, self.reader)
 
 
+# Configuration rows read on the driver, keyed by table path and modification time, so a
+# job that looks up settings several times reads them once and a changed table is re-read.
+_CONFIG_CACHE: dict[tuple, list] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int | None:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None
+
+
+def _cached_config(spark: SparkSession, root: str, name: str, read) -> list:
+    path = os.path.join(root, f"{name}.parquet")
+    key = (spark.sparkContext.applicationId, path, _modified(spark, path))
+    if key not in _CONFIG_CACHE:
+        _CONFIG_CACHE[key] = read()
+    return _CONFIG_CACHE[key]
+
+
 def schema_rows(spark: SparkSession, root: str) -> list:
     """All distinct rows of ``avro_schemas`` (repeated rows are copies)."""
-    df = table(spark, root, "avro_schemas").select("subject", "version_tag", "schema_json", "is_reader").distinct()
-    return collect_config(df, "avro_schemas")
+
+    def read():
+        cols = ("subject", "version_tag", "schema_json", "is_reader")
+        return collect_config(table(spark, root, "avro_schemas").select(*cols).distinct(), "avro_schemas")
+
+    return _cached_config(spark, root, "avro_schemas", read)
 
 
 def subjects_from_rows(rows: list) -> dict[str, Subject]:
@@ -113,7 +136,9 @@ def subject(spark: SparkSession, root: str, name: str) -> Subject:
 
 def queue_settings(spark: SparkSession, root: str) -> list:
     """Rows of ``queue_settings``, one per configured queue."""
-    return collect_config(table(spark, root, "queue_settings"), "queue_settings")
+    return _cached_config(
+        spark, root, "queue_settings", lambda: collect_config(table(spark, root, "queue_settings"), "queue_settings")
+    )
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
