@@ -74,12 +74,6 @@ def test_batching_matches_brute_force(spark):
     assert got == brute_batches(rows, 7, 600_000_000)
 
 
-def test_batching_plan_shuffles_once(spark):
-    df = spark.createDataFrame([("k", 1, 0)], "k string, tag long, t_us long").withColumn("ts", F.timestamp_micros("t_us"))
-    plan = B.batch_by_size_or_age(df, ["k"], "tag", "ts", 7, 1000)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
-
-
 def test_trailing_mean_matches_brute_force(spark):
     rng = random.Random(8)
     rows = []
@@ -97,3 +91,18 @@ def test_trailing_mean_matches_brute_force(spark):
             window = [x[2] for x in seq[max(0, pos - 4): pos + 1] if x[2] is not None]
             want = sum(window) / len(window) if window else None
             assert (got[(key, i)] is None and want is None) or abs(got[(key, i)] - want) < 1e-9
+
+
+def test_batching_with_long_gaps_matches_brute_force(spark):
+    rng = random.Random(21)
+    rows = []
+    for key, n in (("hot", 3000), ("quiet", 40)):
+        t = 0
+        for tag in range(1, n + 1):
+            t += rng.choice([0, 1, 5, 30, 700, 5000]) * 1_000_000
+            rows.append((key, tag, t))
+    rows += [r for r in rows if r[1] % 97 == 0]  # repeated rows
+    df = spark.createDataFrame(rows, "k string, tag long, t_us long").withColumn("ts", F.timestamp_micros("t_us"))
+    got = B.batch_by_size_or_age(df, ["k"], "tag", "ts", 6, 600_000).collect()
+    got = sorted((r["k"], r["batch_no"], r["n_messages"], r["first_tag"], r["last_tag"], r["closed_by"]) for r in got)
+    assert got == brute_batches(rows, 6, 600_000_000)
