@@ -69,9 +69,10 @@ def test_batching_matches_brute_force(spark):
             rows.append((key, tag, t))
     rows.append(("x", 3, [r for r in rows if r[0] == "x" and r[1] == 3][0][2]))
     df = spark.createDataFrame(rows, "k string, tag long, t_us long").withColumn("ts", F.timestamp_micros("t_us"))
-    got = B.batch_by_size_or_age(df, ["k"], "tag", "ts", 7, 600_000).collect()
-    got = sorted((r["k"], r["batch_no"], r["n_messages"], r["first_tag"], r["last_tag"], r["closed_by"]) for r in got)
-    assert got == brute_batches(rows, 7, 600_000_000)
+    for hot_key_rows in (None, 0):
+        got = B.batch_by_size_or_age(df, ["k"], "tag", "ts", 7, 600_000, hot_key_rows=hot_key_rows).collect()
+        got = sorted((r["k"], r["batch_no"], r["n_messages"], r["first_tag"], r["last_tag"], r["closed_by"]) for r in got)
+        assert got == brute_batches(rows, 7, 600_000_000)
 
 
 def test_trailing_mean_matches_brute_force(spark):
@@ -103,6 +104,7 @@ def test_batching_with_long_gaps_matches_brute_force(spark):
             rows.append((key, tag, t))
     rows += [r for r in rows if r[1] % 97 == 0]  # repeated rows
     df = spark.createDataFrame(rows, "k string, tag long, t_us long").withColumn("ts", F.timestamp_micros("t_us"))
-    got = B.batch_by_size_or_age(df, ["k"], "tag", "ts", 6, 600_000).collect()
-    got = sorted((r["k"], r["batch_no"], r["n_messages"], r["first_tag"], r["last_tag"], r["closed_by"]) for r in got)
-    assert got == brute_batches(rows, 6, 600_000_000)
+    for hot_key_rows in (None, 0, 100):
+        got = B.batch_by_size_or_age(df, ["k"], "tag", "ts", 6, 600_000, hot_key_rows=hot_key_rows).collect()
+        got = sorted((r["k"], r["batch_no"], r["n_messages"], r["first_tag"], r["last_tag"], r["closed_by"]) for r in got)
+        assert got == brute_batches(rows, 6, 600_000_000)
