@@ -5,6 +5,7 @@ import pytest
 from conftest import assert_same_rows, data_dir, duck
 from queuetables.plans import accounts as PA
 from queuetables.plans import commerce as PC
+from queuetables.plans import decoding as P
 from queuetables.plans import deliveries as PD
 
 CASES = [
@@ -115,3 +116,14 @@ def test_sent_to_received_lag_ranks_within_tolerance(spark):
         k = -(-50 * n // 100)
         assert vals[max(0, k - 1 - n // 100)] <= got[queue]["p50_s"] <= vals[min(n - 1, k - 1 + n // 100)]
         assert abs(got[queue]["max_s"] - vals[-1]) < 1e-6
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_single_scan_quarantine_equals_per_queue_decoders(spark, folder):
+    root = data_dir(folder)
+    fast = P.quarantine_undecodable(spark, root).select("queue", "channel_id", "delivery_tag", "error_code").collect()
+    slow = []
+    for queue in P.settings_by_queue(spark, root):
+        dec = P.decode_queue(spark, root, queue).where("error_code IS NOT NULL")
+        slow += dec.select("queue", "channel_id", "delivery_tag", "error_code").collect()
+    assert sorted(map(tuple, fast)) == sorted(map(tuple, slow))
