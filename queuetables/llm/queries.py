@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from queuetables.llm.common import read_table
+from queuetables.llm.langid import identify_language, learn_languages
+from queuetables.llm.lm import score_texts
+from queuetables.llm.mixing import mix_sources
 from queuetables.llm.neardup import near_duplicates
+from queuetables.llm.pieces import decode_pieces, encode_pieces
+from queuetables.llm.records import new_folder, read_token_ids, write_token_ids
+from queuetables.llm.sharding import place
 from queuetables.llm.topk import top_inner_products
 from queuetables.llm.vectors import similar_vectors
 
 
+def hash_remainder(column: str, parts: int) -> Column:
+    """A steady number from 0 to ``parts`` - 1 for an id, to hold rows out of training."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % parts
+
+
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, by runs of two words."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=2)
@@ -23,3 +37,51 @@ def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding with all others."""
     return top_inner_products(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; three in four labelled ones teach the model."""
+    docs = read_table(spark, folder, "documents")
+    held_out = hash_remainder("doc_id", 4) == 2
+    model = learn_languages(docs.where(~held_out))
+    return identify_language(docs, model, [F.col("doc_id"), held_out.alias("held_out")])
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; six in seven teach the language model."""
+    held_out = hash_remainder("doc_id", 7) == 2
+    scored = score_texts(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix with set shares of sources takes from every document."""
+    return mix_sources(read_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of 256 training shards every document goes to."""
+    docs = read_table(spark, folder, "documents").withColumn("size", F.length("text"))
+    return place(docs.select("doc_id", "source", "size"), F.col("doc_id"), [f"shard-{k:03d}" for k in range(256)])
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of all documents, written to record files and read back."""
+    docs = read_table(spark, folder, "documents")
+    manifest = write_token_ids(docs, new_folder(docs), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return read_token_ids(manifest).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether decoding gives its text back."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(read_table(spark, folder, "documents"), model), model)
+    lossless = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
+    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), lossless)
