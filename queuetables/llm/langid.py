@@ -15,8 +15,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from queuetables.llm.common import small_batches
 
@@ -140,10 +141,10 @@ def learn_languages(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     )
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, keep: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names, scores, accepted = [], [], []
-        for text in batch.column(batch.num_columns - 1).to_pylist():
+        for text in batch.column("text").to_pylist():
             if text is None or not model.languages or not any(map(str.isalpha, text)):
                 names.append("und")
                 scores.append(0.0)
@@ -154,21 +155,23 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
             names.append(model.languages[best])
             scores.append(float(p[best]))
             accepted.append(bool(p[best] >= model.threshold))
+        predicted = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted)],
-            names=[*batch.schema.names[:-1], "lang_pred", "score", "accepted"],
+            [*(batch.column(c) for c in keep), *predicted], names=[*keep, "lang_pred", "score", "accepted"]
         )
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, keep: list[Column] = ()) -> DataFrame:
-    """The columns ``keep``, then ``lang_pred``, ``score`` (0 to 1) and ``accepted`` for each row of ``docs``.
+def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
+    """``lang_pred``, ``score`` (0 to 1) and ``accepted`` for each row, after its columns ``keep`` (all if None).
 
     Only ``text`` is looked at. Null texts and those without a letter, and all texts if the
-    model knows no language, are ``und`` with score 0 and not accepted.
+    model knows no language, are ``und`` with score 0 and not accepted. Columns of ``docs`` with
+    the names of the new ones are left out.
     """
     small_batches(docs.sparkSession)
-    rows = docs.select(*keep, F.col("text").cast("string"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(
-        partial(_predict, model=model), f"{fields}{', ' if fields else ''}lang_pred string, score double, accepted boolean"
-    )
+    added = ("lang_pred", "score", "accepted")
+    keep = [c for c in (docs.columns if keep is None else keep) if c not in added]
+    rows = docs.select(*dict.fromkeys([*keep, "text"]))
+    schema = StructType([rows.schema[c] for c in keep])
+    schema = schema.add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
+    return rows.mapInArrow(partial(_predict, model=model, keep=keep), schema)

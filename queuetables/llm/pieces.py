@@ -190,3 +190,10 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     rows = encoded.drop("decoded")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
     return rows.mapInArrow(partial(_decode, model_file=model_file), f"{fields}, decoded string")
+
+
+def segmented(docs: DataFrame, model_file: str, seed: int = 0) -> DataFrame:
+    """``doc_id``, ``pieces``, ``n_pieces`` and ``lossless`` (decoding the pieces gives the text back) of each row."""
+    decoded = decode_pieces(encode_pieces(docs, model_file, seed=seed), model_file)
+    lossless = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
+    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), lossless)

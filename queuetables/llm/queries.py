@@ -12,7 +12,8 @@ from queuetables.llm.langid import identify_language, learn_languages
 from queuetables.llm.lm import score_texts
 from queuetables.llm.mixing import mix_sources
 from queuetables.llm.neardup import near_duplicates
-from queuetables.llm.pieces import decode_pieces, encode_pieces
+from queuetables.llm.pii import find_personal_data
+from queuetables.llm.pieces import segmented
 from queuetables.llm.records import new_folder, read_token_ids, write_token_ids
 from queuetables.llm.sharding import place
 from queuetables.llm.topk import top_inner_products
@@ -41,10 +42,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; three in four labelled ones teach the model."""
-    docs = read_table(spark, folder, "documents")
-    held_out = hash_remainder("doc_id", 4) == 2
-    model = learn_languages(docs.where(~held_out))
-    return identify_language(docs, model, [F.col("doc_id"), held_out.alias("held_out")])
+    docs = read_table(spark, folder, "documents").withColumn("held_out", hash_remainder("doc_id", 4) == 2)
+    return identify_language(docs, learn_languages(docs.where("not held_out")), ["doc_id", "held_out"])
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +80,21 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding gives its text back."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(read_table(spark, folder, "documents"), model), model)
-    lossless = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
-    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), lossless)
+    return segmented(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document.
+
+    ``base_sha256`` is the SHA-256 of the spans that are valid by form alone, ``spans`` lists all.
+    """
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
