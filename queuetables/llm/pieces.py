@@ -12,9 +12,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,14 @@ RUN = re.compile(rb" ?[^\s]{1,31}|\s{1,31}")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Numbers(dict):
+    """Numbers from 0 for keys in the order of their first use."""
+
+    def __missing__(self, key: bytes) -> int:
+        value = self[key] = len(self)
+        return value
+
+
 class Pieces:
     """A vocabulary as arrays. Its ranks stand for frequencies by Zipf's law.
 
@@ -41,7 +51,7 @@ class Pieces:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         n = model.vocab_size()
         self.bytes = [b""] * n
-        hashes, ids, weights = [], [], []
+        longer: dict[int, list[tuple[bytes, int, float]]] = {}
         single = {}
         for k in range(n):
             if model.is_byte(k):
@@ -54,17 +64,25 @@ class Pieces:
                 if len(data) == 1:
                     single[data[0]] = (k, rank)
                 elif len(data) <= LONGEST:
-                    h = np.uint64(0)
-                    for b in np.frombuffer(data, np.uint8):
-                        h = self._longer(np.array([h]), np.array([b]))[0]
-                    hashes.append(h)
-                    ids.append(k)
-                    weights.append((rank + 1.0) ** -sharpness)
+                    longer.setdefault(len(data), []).append((data, k, (rank + 1.0) ** -sharpness))
         if len(single) < 256:
             raise ValueError("the vocabulary has no pieces for single bytes")
-        order = np.argsort(hashes)
-        self.hashes = np.array(hashes, np.uint64)[order]
-        self.ids, self.weights = np.array(ids, np.int32)[order], np.array(weights)[order]
+        hashes, ids, weights = [], [], []
+        for size, found in longer.items():
+            data, k, weight = zip(*found)
+            m = np.frombuffer(b"".join(data), np.uint8).reshape(-1, size)
+            h = np.zeros(len(m), np.uint64)
+            for column in m.T:
+                h = self._longer(h, column)
+            hashes.append(h)
+            ids.append(k)
+            weights.append(weight)
+        order = np.argsort(np.concatenate(hashes))
+        self.hashes = np.concatenate(hashes)[order]
+        self.ids, self.weights = np.concatenate(ids)[order].astype(np.int32), np.concatenate(weights)[order]
+        self.sizes = np.fromiter(map(len, self.bytes), np.int64, n)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.flat = np.frombuffer(b"".join(self.bytes), np.uint8)
         self.single_ids = np.array([single[b][0] for b in range(256)], np.int32)
         self.single_weights = np.array([(single[b][1] + 1.0) ** -sharpness for b in range(256)])
         self.maybe = np.zeros(2**20, bool)
@@ -114,13 +132,13 @@ class Pieces:
 
     def sample(self, texts: list[bytes], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Drawn pieces of all texts one after another, and how many each text has."""
-        numbers: dict[bytes, int] = {}
-        found = [[numbers.setdefault(r, len(numbers)) for r in RUN.findall(t)] for t in texts]
+        numbers = Numbers()
+        found = [RUN.findall(t) for t in texts]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         if not counts.sum():
             return np.empty(0, np.int32), counts
+        which = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), np.int64, int(counts.sum()))
         runs = list(numbers)
-        which = np.concatenate([np.array(f, np.int64) for f in found])
         text = np.repeat(np.arange(len(texts)), counts)
         place = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
         state = mixed(seeds[text] + place.astype(np.uint64) * _STEP)
@@ -143,8 +161,13 @@ class Pieces:
             out[last[rows] - k] = ids
         return out, np.bincount(text, drawn, len(texts)).astype(np.int64)
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The bytes of all pieces in a row, and where each piece ends."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.starts[ids] - ends + sizes, sizes)
+        places += np.arange(len(places))
+        return self.flat[places].tobytes(), ends
 
 
 @cache
@@ -179,8 +202,13 @@ def encode_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed
 def _decode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     pieces = vocabulary(model_file)
     for batch in batches:
-        texts = [None if p is None else pieces.decode(p) for p in batch.column("pieces").to_pylist()]
-        decoded = pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(pa.string())
+        column = batch.column("pieces")
+        data, ends = pieces.decode(column.flatten().to_numpy())
+        counts = np.nan_to_num(np.asarray(pc.list_value_length(column).to_numpy(zero_copy_only=False), float)).astype(np.int64)
+        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
+        given = pa.array(column.is_valid().to_numpy(zero_copy_only=False))
+        decoded = pa.StringArray.from_buffers(len(column), pa.py_buffer(bounds.tobytes()), pa.py_buffer(data))
+        decoded = pc.if_else(given, decoded, pa.scalar(None, pa.string()))
         yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
 
 

@@ -8,7 +8,9 @@ of 20 bytes for each record: the document's id, the record's offset and its numb
 
 from __future__ import annotations
 
+import json
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -57,22 +59,58 @@ def opened(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class WordIds(dict):
-    """The packed token ids of words, for tokenizers that drop white space and don't look past it."""
+    """The packed token ids of words, for tokenizers that drop white space and don't look past it.
+
+    Most rare words are a run of letters and perhaps punctuation. A tokenizer that lowers case and
+    splits letters from all else gives such a run to its BPE model as it is, so the model is asked directly;
+    all other words take the tokenizer's full way.
+    """
+
+    PUNCTUATION = b".,!?;:*#$%&\"')"
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        spec = json.loads(self.tokenizer.to_str())
+        self.lowers = '"Lowercase"' in json.dumps(spec["normalizer"])
+        splits = json.dumps(spec["pre_tokenizer"])
+        self.letter_runs = self.lowers and r"|[\\p{L}]+|" in splits and '"ByteLevel"' in splits
+        # byte-level models write a byte as the character of its number, or if that doesn't print, as one from 256 on
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        other = [b for b in range(256) if b not in plain]
+        self.letters = {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(other)}
+
+    def words(self, text: bytes | None) -> list[bytes]:
+        """White space apart; upper case only matters where special tokens may stand."""
+        if not text:
+            return []
+        return (text.lower() if self.lowers and b"<|" not in text else text).split()
+
+    def _full(self, found: list[bytes]) -> None:
+        for k in range(0, len(found), 10_000):
+            part = found[k : k + 10_000]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
 
     def learn(self, found: set[bytes]) -> None:
         if len(self) > REMEMBERED:
             self.clear()
-        new = list(found - self.keys())
-        for k in range(0, len(new), 10_000):
-            part = new[k : k + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
+        parts, other = [], set()
+        for word in found - self.keys():
+            letters = word.rstrip(self.PUNCTUATION)
+            text = letters.decode()
+            if self.letter_runs and text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+                parts.append((word, letters, word[len(letters) :]))
+                other.add(word[len(letters) :])
+            else:
+                other.add(word)
+        self._full(list(other - self.keys()))
+        tokenize, letter = self.tokenizer.model.tokenize, self.letters.__getitem__
+        for word, letters, rest in parts:
+            ids = [t.id for t in tokenize(letters.decode() if letters.isascii() else "".join(map(letter, letters)))]
+            self[word] = struct.pack(f"<{len(ids)}I", *ids) + self[rest]
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -84,7 +122,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str,
     system.create_dir(root, recursive=True)
     with system.open_output_stream(f"{root}/{name}.records") as out:
         for batch in batches:
-            texts = [t.split() if t else [] for t in byte_values(batch.column("text"))]
+            texts = [*map(ids.words, byte_values(batch.column("text")))]
             ids.learn(set().union(*texts))
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts):
                 payload = b"".join(map(ids.__getitem__, text)) + end
