@@ -72,13 +72,14 @@ def train(examples: list[tuple[str, np.ndarray, np.ndarray]], size: int = 16, ep
     rng = np.random.default_rng(seed)
     embedding = rng.uniform(-1 / size, 1 / size, (BUCKETS, size))
     layer, bias = np.zeros((size, len(languages))), np.zeros(len(languages))
-    data = [(languages.index(lang), buckets, counts / counts.sum()) for lang, buckets, counts in examples]
+    data = [(languages.index(lang), buckets, counts) for lang, buckets, counts in examples]
     fit = [x for k, x in enumerate(data) if k % 5 or len(data) < 50]
     held = [x for k, x in enumerate(data) if not k % 5]
     steps, step = epochs * len(fit), 0
     for _ in range(epochs):
         for k in rng.permutation(len(fit)):
-            y, buckets, share = fit[k]
+            y, buckets, counts = fit[k]
+            share = counts / counts.sum()
             rate = 2.0 * (1 - step / steps)
             step += 1
             rows = embedding[buckets]
@@ -90,7 +91,7 @@ def train(examples: list[tuple[str, np.ndarray, np.ndarray]], size: int = 16, ep
             bias -= 0.1 * rate * error
             # the rate follows the number of features, as each gets only its share of the gradient
             embedding[buckets] = rows - rate * np.outer(share * min(len(buckets), 100), back)
-    z = np.array([share @ embedding[buckets] @ layer + bias for _, buckets, share in held])
+    z = np.array([counts @ embedding[buckets] @ layer / counts.sum() + bias for _, buckets, counts in held])
     y = np.array([x[0] for x in held])
 
     def loss(scale: float) -> float:
@@ -115,7 +116,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [
                 batch.column("doc_id"),
                 batch.column("lang"),
-                pa.array([f.astype(np.int32).tobytes() for f in found], pa.binary()),
+                pa.array([f.astype(np.uint16).tobytes() for f in found], pa.binary()),
                 pa.array([c[f].astype(np.int32).tobytes() for c, f in zip(counts, found)], pa.binary()),
             ],
             names=["doc_id", "lang", "buckets", "counts"],
@@ -132,13 +133,11 @@ def learn_languages(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = named.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
     sample = named.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
-    rows = sample.mapInArrow(_examples, "doc_id long, lang string, buckets binary, counts binary").toArrow().sort_by("doc_id")
-    return train(
-        [
-            (r["lang"], np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["counts"], np.int32))
-            for r in rows.to_pylist()
-        ]
-    )
+    rows = sample.mapInArrow(_examples, "doc_id long, lang string, buckets binary, counts binary").toArrow()
+    column = lambda name: rows.column(name).to_pylist()
+    found = sorted(zip(column("doc_id"), column("lang"), column("buckets"), column("counts")), key=lambda r: r[0])
+    del rows
+    return train([(lang, np.frombuffer(b, np.uint16), np.frombuffer(c, np.int32)) for _, lang, b, c in found])
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, keep: list[str]) -> Iterator[pa.RecordBatch]:
