@@ -25,8 +25,12 @@ def _relinked(pairs: DataFrame, only_larger: bool) -> DataFrame:
     return ends.union(least.select(F.col("w").alias("a"), F.col("m").alias("b")))
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one edge down to its star's centre or is a centre."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    ends = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return not ends.agg(F.max(F.col("down") + F.when(F.col("down") > 0, F.col("up")).otherwise(0)) > 1).first()[0]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,14 +42,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     clean = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     now = stored(clean, "edges")
-    state = _state(now)
-    while state[0]:
+    while not _only_stars(now):
         both = now.select(F.col("a").alias("u"), F.col("b").alias("v"))
         both = both.union(now.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        large = _relinked(both, True).distinct()
-        now = stored(_relinked(large.select(F.col("a").alias("u"), F.col("b").alias("v")), False).distinct(), "edges")
-        before, state = state, _state(now)
-        if state == before:
-            break
+        large = _relinked(both, True).distinct().select(F.col("a").alias("u"), F.col("b").alias("v"))
+        now = stored(_relinked(large, False).distinct(), "edges")
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
