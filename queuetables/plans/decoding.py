@@ -258,7 +258,7 @@ def schema_compatibility_check(spark: SparkSession, root: str) -> DataFrame:
     readers = (
         schemas.where("is_reader")
         .groupBy("subject")
-        .agg(F.count_distinct("schema_json").alias("n_readers"), F.min("schema_json").alias("reader_json"))
+        .agg(F.count("*").alias("n_readers"), F.min("schema_json").alias("reader_json"))
     )
     pairs = schemas.join(readers, "subject", "left")
 
@@ -288,11 +288,11 @@ def require_compatible_schemas(spark: SparkSession, root: str) -> None:
     readers: dict[str, set] = {}
     for r in rows:
         if r["is_reader"]:
-            readers.setdefault(r["subject"], set()).add(r["schema_json"])
+            readers.setdefault(r["subject"], []).append(r["schema_json"])
     bad = []
     for r in rows:
-        found = readers.get(r["subject"], set())
-        if len(found) != 1 or not A.check_compatible(r["schema_json"], next(iter(found)))[0]:
+        found = readers.get(r["subject"], [])
+        if len(found) != 1 or not A.check_compatible(r["schema_json"], found[0])[0]:
             bad.append(f"{r['subject']}/{r['version_tag']}")
     if bad:
         raise A.AvroResolutionError(f"incompatible schemas: {', '.join(sorted(set(bad)))}")

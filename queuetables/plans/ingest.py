@@ -8,6 +8,7 @@ has processed everything available.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from queuetables.plans.decoding import decoder_for, require_compatible_schemas, settings_by_queue
 from queuetables.sources import tables as S
 from queuetables.streaming.ingest import METRICS_SCHEMA, IngestPaths, ingest, outcome_metrics, quarantine_rows
-from queuetables.streaming.runner import epochs, read_epochs, run_available, write_epoch
+from queuetables.streaming.runner import epoch_attempts, read_epochs, run_available, write_epoch
 
 ENVELOPE = ["channel_id", "delivery_tag", "received_at"]
 
@@ -150,9 +151,11 @@ def replay_quarantined(
     recovered = redecoded.where(F.col("error_code").isNull())
     touched = [r["epoch"] for r in recovered.select("epoch").distinct().collect()]
     if touched:
-        next_epoch = 1 + max(epochs(spark, paths.table) + epochs(spark, paths.quarantine))
-        write_epoch(recovered.select(*record_columns), paths.table, next_epoch)
+        attempts = epoch_attempts(spark, paths.quarantine)
         for epoch in touched:
+            # Below zero, where no micro-batch is; the same if a replay stopped here and runs again.
+            replay = -1 - int(hashlib.sha256(os.path.basename(attempts[epoch]).encode()).hexdigest()[:15], 16)
+            write_epoch(recovered.where(F.col("epoch") == epoch).select(*record_columns), paths.table, replay)
             keep = redecoded.where((F.col("epoch") == epoch) & F.col("error_code").isNotNull())
             write_epoch(keep.select(*[f.name for f in quarantine_schema.fields]), paths.quarantine, epoch)
     return outcomes

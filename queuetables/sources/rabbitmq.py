@@ -33,6 +33,7 @@ import datetime as dt
 import importlib
 import json
 import os
+import re
 import time
 import uuid
 from dataclasses import dataclass
@@ -54,6 +55,14 @@ PROP_FIELDS = ("content_type", "content_encoding", "message_id", "correlation_id
 # AMQP prefetch counts are 16-bit.
 MAX_PREFETCH = 65_535
 
+
+def prefetch(value) -> int:
+    """A batch size the protocol can ask for."""
+    if not 0 < int(value) <= MAX_PREFETCH:
+        raise ValueError(f"maxMessagesPerBatch must be from 1 to {MAX_PREFETCH}")
+    return int(value)
+
+
 DEFAULTS = {
     "port": "5672",
     "vhost": "/",
@@ -222,7 +231,7 @@ class QueueOptions:
     # Per-queue overrides accepted in the ``queueSettings`` JSON option.
     OVERRIDES = {
         "numConsumers": ("consumers", int),
-        "maxMessagesPerBatch": ("max_messages", lambda v: min(int(v), MAX_PREFETCH)),
+        "maxMessagesPerBatch": ("max_messages", lambda v: prefetch(v)),
         "maxWaitMs": ("max_wait_ms", int),
         "acknowledge": ("acknowledge", lambda v: str(v).lower() == "true"),
         "username": ("username", str),
@@ -249,7 +258,7 @@ class QueueOptions:
         return cls(
             queues=queues, host=o["host"], fallback_host=o.get("fallbackhost"), port=int(o["port"]),
             vhost=o["vhost"], username=o.get("username"), password=o.get("password"),
-            max_messages=min(int(o["maxmessagesperbatch"]), MAX_PREFETCH), max_wait_ms=int(o["maxwaitms"]),
+            max_messages=prefetch(o["maxmessagesperbatch"]), max_wait_ms=int(o["maxwaitms"]),
             idle_ms=int(o["idlems"]), max_batches=int(o["maxbatchespertask"]), consumers=int(o["numconsumers"]),
             retry_base_ms=int(o["retrybasems"]), retry_max_ms=int(o["retrymaxms"]),
             max_attempts=int(o["maxconnectattempts"]), acknowledge=o["acknowledge"].lower() == "true",
@@ -321,7 +330,7 @@ def write_landing_file(rows: list[dict], final_path: str) -> bool:
     """
     os.makedirs(os.path.dirname(final_path), exist_ok=True)
     table = pa.Table.from_pylist(rows, schema=LANDING_SCHEMA)
-    tmp = f"{final_path}.{uuid.uuid4().hex}.tmp"
+    tmp = os.path.join(os.path.dirname(final_path), f".{uuid.uuid4().hex}.tmp")
     pq.write_table(table, tmp)
     try:
         os.link(tmp, final_path)
@@ -374,12 +383,11 @@ def consume_batches(
     Each batch is published as ``part-<n>.parquet`` and then acknowledged. Returns the
     published files; a ``_COMPLETE`` marker records that the partition is finished.
     """
-    existing = sorted(f for f in os.listdir(folder) if f.startswith("part-")) if os.path.isdir(folder) else []
-    published = [os.path.join(folder, f) for f in existing]
+    published = landed_files(folder)
     conn, channel = opts.open_channel(factory)
     try:
         channel.qos(opts.max_messages)
-        for n in range(len(existing), opts.max_batches):
+        for n in range(len(published), opts.max_batches):
             rows: list[dict] = []
             last_tag = None
             started = clock()
@@ -401,7 +409,8 @@ def consume_batches(
                     channel.ack(last_tag, multiple=True)
                 published.append(path)
             else:
-                break
+                # What this attempt holds goes back to the queue; a retry reads what the other landed.
+                raise RuntimeError(f"another attempt lands {folder}")
             if len(rows) < opts.max_messages and clock() - started < opts.max_wait_ms / 1000.0:
                 break
     finally:
@@ -413,6 +422,12 @@ def consume_batches(
     return published
 
 
+def landed_files(folder: str) -> list[str]:
+    """The published files of a partition, in order; what a killed attempt left behind isn't one."""
+    names = os.listdir(folder) if os.path.isdir(folder) else []
+    return sorted(os.path.join(folder, f) for f in names if re.fullmatch(r"part-\d+\.parquet", f))
+
+
 def fetch(channel, queue: str, n: int, timeout_s: float) -> list:
     """Up to ``n`` deliveries: the channel's ``get_many`` when it has one, else ``get``."""
     if hasattr(channel, "get_many"):
@@ -437,6 +452,9 @@ class QueueStreamReader(DataSourceStreamReader):
         self.factory = factory
         if not self.opts.landing:
             raise ValueError("streaming reads need a landingPath shared by all executors")
+        self.opts.landing = self.opts.landing.removeprefix("file://")
+        if re.match(r"\w+:", self.opts.landing):
+            raise ValueError("landingPath must be a folder mounted on all executors, not a URI of another store")
         self._last = 0
 
     def initialOffset(self) -> dict:
@@ -456,7 +474,7 @@ class QueueStreamReader(DataSourceStreamReader):
         """The partition's landed rows as Arrow batches, consuming the queue first if needed."""
         folder = os.path.join(self.opts.landing, partition.queue, f"batch-{partition.batch}", f"slot-{partition.slot}")
         if os.path.exists(os.path.join(folder, "_COMPLETE")):
-            files = sorted(os.path.join(folder, f) for f in os.listdir(folder) if f.startswith("part-"))
+            files = landed_files(folder)
         else:
             files = consume_batches(self.opts.for_queue(partition.queue), partition.queue, folder, factory=self.factory)
         for f in files:

@@ -47,13 +47,22 @@ def deliveries_stream(
 ) -> DataFrame:
     """Landed deliveries read as a stream of files from the folder ``root``.
 
-    New landing files under ``root`` named ``deliveries*.parquet`` become new
-    micro-batches of at most ``files_per_batch`` files; the schema is taken from the
-    files already there.
+    ``root`` holds ``deliveries.parquet`` as a folder of part files, or files named
+    ``deliveries*.parquet``, or is itself a landing folder of the queue source. New files there
+    become new micro-batches of at most ``files_per_batch`` files; the schema is taken
+    from the files already there.
     """
     use_utc(spark)
-    schema = spark.read.option("pathGlobFilter", "deliveries*.parquet").parquet(root).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "deliveries*.parquet")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(os.path.join(root, "deliveries.parquet"))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    options = {"pathGlobFilter": "deliveries*.parquet"}
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        root, options = path.toString(), {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
+    elif not fs.globStatus(hadoop.Path(os.path.join(root, "deliveries*.parquet"))):
+        options = {"pathGlobFilter": "part-*.parquet", "recursiveFileLookup": "true"}
+    schema = spark.read.options(**options).parquet(root).schema
+    reader = spark.readStream.schema(schema).options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     df = reader.parquet(root)
@@ -116,13 +125,13 @@ def subjects_from_rows(rows: list) -> dict[str, Subject]:
     for r in rows:
         entry = by_subject.setdefault(r["subject"], {"readers": set(), "writers": {}})
         if r["is_reader"]:
-            entry["readers"].add(r["schema_json"])
+            entry["readers"].add((r["version_tag"], r["schema_json"]))
         entry["writers"][r["version_tag"]] = r["schema_json"]
     out = {}
     for name, entry in by_subject.items():
         if len(entry["readers"]) != 1:
             continue
-        out[name] = Subject(name, next(iter(entry["readers"])), entry["writers"])
+        out[name] = Subject(name, next(iter(entry["readers"]))[1], entry["writers"])
     return out
 
 

@@ -17,11 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Longest wait for one availableNow run before the query is stopped and reported.
-RUN_TIMEOUT_S = 3600
 
-
-def run_available(writer, checkpoint: str, timeout_s: int = RUN_TIMEOUT_S):
+def run_available(writer, checkpoint: str):
     """Start ``writer`` (a DataStreamWriter) with ``availableNow`` and wait for it to end.
 
     Everything available when the query starts is processed, in as many micro-batches
@@ -29,10 +26,7 @@ def run_available(writer, checkpoint: str, timeout_s: int = RUN_TIMEOUT_S):
     resumes after the last committed batch.
     """
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finished = q.awaitTermination(timeout_s)
-    if not finished:
-        q.stop()
-        raise TimeoutError(f"stream did not finish within {timeout_s} s")
+    q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     return q

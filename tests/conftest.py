@@ -1,23 +1,12 @@
-import datetime as dt
-import math
 import os
 import sys
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["deliveries", "publish_log", "accounts", "queue_settings", "avro_schemas", "events", "documents"]
-
-
-def data_dir(name: str) -> str:
-    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -41,60 +30,3 @@ def spark():
 def scratch():
     """A fresh folder for one test's files."""
     return tempfile.mkdtemp(prefix="qt-test-")
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm_value(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
-        return v.isoformat()
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo"):
-        try:
-            ts = pd.Timestamp(v)
-            if ts.tzinfo is not None:
-                ts = ts.tz_convert("UTC").tz_localize(None)
-            if ts == ts.normalize():
-                return ts.date().isoformat()
-            return ts.isoformat()
-        except (ValueError, TypeError):
-            return str(v)
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v).hex()
-    if isinstance(v, (int,)) or hasattr(v, "item"):
-        try:
-            return v.item() if hasattr(v, "item") else v
-        except (ValueError, AttributeError):
-            return v
-    return v
-
-
-def rows_of(pdf: pd.DataFrame, columns) -> list:
-    out = []
-    for rec in pdf[list(columns)].itertuples(index=False):
-        out.append(tuple(_norm_value(v) if not (isinstance(v, float) and math.isnan(v)) else None for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def assert_same_rows(spark_df, ref_pdf: pd.DataFrame):
-    """The Spark result and the expected rows hold the same multiset of rows."""
-    got = spark_df.toPandas()
-    cols = list(ref_pdf.columns)
-    assert set(cols) <= set(got.columns), (list(got.columns), cols)
-    a, b = rows_of(got, cols), rows_of(ref_pdf, cols)
-    assert len(a) == len(b), (len(a), len(b))
-    for x, y in zip(a, b):
-        assert x == y, (x, y)

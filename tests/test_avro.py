@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir
+from table_checks import data_dir
 from queuetables.functions import avro as A
 
 V1 = (

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import data_dir
+from table_checks import data_dir
 from queuetables.functions.arrow import values_to_arrow
 from queuetables.functions.meter import METER_READING_TYPE, decode_meter_packed
 from queuetables.operators import decode as D

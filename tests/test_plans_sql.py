@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from table_checks import assert_same_rows, data_dir, duck
 from queuetables.plans import accounts as PA
 from queuetables.plans import commerce as PC
 from queuetables.plans import decoding as P

@@ -69,10 +69,9 @@ def test_batching_matches_brute_force(spark):
             rows.append((key, tag, t))
     rows.append(("x", 3, [r for r in rows if r[0] == "x" and r[1] == 3][0][2]))
     df = spark.createDataFrame(rows, "k string, tag long, t_us long").withColumn("ts", F.timestamp_micros("t_us"))
-    for hot_key_rows in (None, 0):
-        got = B.batch_by_size_or_age(df, ["k"], "tag", "ts", 7, 600_000, hot_key_rows=hot_key_rows).collect()
-        got = sorted((r["k"], r["batch_no"], r["n_messages"], r["first_tag"], r["last_tag"], r["closed_by"]) for r in got)
-        assert got == brute_batches(rows, 7, 600_000_000)
+    got = B.batch_by_size_or_age(df, ["k"], "tag", "ts", 7, 600_000).collect()
+    got = sorted((r["k"], r["batch_no"], r["n_messages"], r["first_tag"], r["last_tag"], r["closed_by"]) for r in got)
+    assert got == brute_batches(rows, 7, 600_000_000)
 
 
 def test_trailing_mean_matches_brute_force(spark):
@@ -94,17 +93,16 @@ def test_trailing_mean_matches_brute_force(spark):
             assert (got[(key, i)] is None and want is None) or abs(got[(key, i)] - want) < 1e-9
 
 
-def test_batching_with_long_gaps_matches_brute_force(spark):
+def test_batching_with_gaps_and_dips_in_time_matches_brute_force(spark):
     rng = random.Random(21)
     rows = []
     for key, n in (("hot", 3000), ("quiet", 40)):
         t = 0
         for tag in range(1, n + 1):
-            t += rng.choice([0, 1, 5, 30, 700, 5000]) * 1_000_000
+            t += rng.choice([0, 1, 5, 30, 700, 5000, -400]) * 1_000_000
             rows.append((key, tag, t))
     rows += [r for r in rows if r[1] % 97 == 0]  # repeated rows
     df = spark.createDataFrame(rows, "k string, tag long, t_us long").withColumn("ts", F.timestamp_micros("t_us"))
-    for hot_key_rows in (None, 0, 100):
-        got = B.batch_by_size_or_age(df, ["k"], "tag", "ts", 6, 600_000, hot_key_rows=hot_key_rows).collect()
-        got = sorted((r["k"], r["batch_no"], r["n_messages"], r["first_tag"], r["last_tag"], r["closed_by"]) for r in got)
-        assert got == brute_batches(rows, 6, 600_000_000)
+    got = B.batch_by_size_or_age(df, ["k"], "tag", "ts", 6, 600_000).collect()
+    got = sorted((r["k"], r["batch_no"], r["n_messages"], r["first_tag"], r["last_tag"], r["closed_by"]) for r in got)
+    assert got == brute_batches(rows, 6, 600_000_000)

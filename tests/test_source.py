@@ -50,8 +50,10 @@ def test_attempts_are_bounded():
     assert broker.tried == ["a"] * 5
 
 
-def test_options_are_case_insensitive_and_prefetch_is_capped():
-    opts = R.QueueOptions.parse({"queue": "q", "host": "h", "maxmessagesperbatch": "100000", "landingpath": "/x"})
+def test_options_are_case_insensitive_and_within_the_protocol():
+    opts = R.QueueOptions.parse({"queue": "q", "host": "h", "maxmessagesperbatch": "65535", "landingpath": "/x"})
+    with pytest.raises(ValueError):
+        R.QueueOptions.parse({"queue": "q", "host": "h", "maxmessagesperbatch": "65536"})
     assert opts.max_messages == R.MAX_PREFETCH and opts.landing == "/x" and opts.queues == ["q"]
     with pytest.raises(ValueError):
         R.QueueOptions.parse({"host": "h"})
@@ -72,3 +74,52 @@ def test_landing_file_is_published_once(scratch):
     assert R.write_landing_file([row], path) is True
     assert R.write_landing_file([{**row, "body": b"y"}], path) is False
     assert [r[-1] for r in R.read_landing_file(path)] == [b"x"]
+
+
+class HeldMessages:
+    """A connection and channel that hand out one made-up message and note what is acknowledged."""
+
+    channel_id = "c1"
+
+    def __init__(self):
+        self.left, self.acked = 1, []
+
+    def qos(self, n):
+        pass
+
+    def get(self, queue, timeout_s):
+        self.left -= 1
+        return None if self.left < 0 else R.Delivery(1, False, "", "k", None, b"x")
+
+    def ack(self, tag, multiple):
+        self.acked.append(tag)
+
+    def close(self):
+        pass
+
+
+def consume(monkeypatch, folder):
+    held = HeldMessages()
+    monkeypatch.setattr(R.QueueOptions, "open_channel", lambda self, factory=None: (held, held))
+    opts = R.QueueOptions.parse({"queue": "q", "host": "h", "landingPath": "/x", "maxWaitMs": "100"})
+    return held, lambda: R.consume_batches(opts, "q", str(folder))
+
+
+def test_half_written_files_are_not_taken_for_landed_ones(monkeypatch, tmp_path):
+    (tmp_path / "part-00000.parquet.0a.tmp").write_bytes(b"half")
+    (tmp_path / ".0b.tmp").write_bytes(b"half")
+    held, run = consume(monkeypatch, tmp_path)
+    assert run() == [str(tmp_path / "part-00000.parquet")] and held.acked == [1]
+
+
+def test_attempt_that_loses_a_race_fails_without_acknowledging(monkeypatch, tmp_path):
+    held, run = consume(monkeypatch, tmp_path)
+    monkeypatch.setattr(R, "write_landing_file", lambda rows, path: False)
+    with pytest.raises(RuntimeError):
+        run()
+    assert held.acked == [] and not (tmp_path / "_COMPLETE").exists()
+
+
+def test_landing_path_must_be_a_shared_folder():
+    with pytest.raises(ValueError):
+        R.QueueStreamReader({"queue": "q", "host": "h", "landingPath": "s3a://bucket/landing"})

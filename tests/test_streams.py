@@ -2,13 +2,15 @@
 
 import datetime as dt
 import os
+import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from queuetables.streaming.runner import run_available
+from table_checks import data_dir
 from queuetables.plans import batching as PB
 from queuetables.plans import streams as PS
 from queuetables.plans import telemetry as PT
@@ -145,11 +147,17 @@ def test_order_state_equals_batch_latest_state(spark):
         assert (g["status"], g["last_ts"], g["events"]) == (o["status"], o["ts"], len(pairs[oid]))
 
 
-def test_stream_dedupe_keeps_one_row_per_message_within_the_hour(spark):
-    rows = PS.stream_dedupe_within_watermark(spark, data_dir(SF)).collect()
-    keys = [(r["queue"], r["message_id"]) for r in rows if r["message_id"] is not None]
-    assert len(keys) == len(set(keys))
-    assert {r["channel_id"] for r in rows}
+def test_stream_dedupe_drops_exactly_the_copies_within_the_hour(spark):
+    got = PS.stream_dedupe_within_watermark(spark, data_dir(SF)).collect()
+    landed = {}
+    for r in S.deliveries(spark, data_dir(SF)).select("queue", "props.message_id", "channel_id", "delivery_tag", "received_at").collect():
+        key = (r["queue"], r["message_id"] or (r["channel_id"], r["delivery_tag"]))
+        landed.setdefault(key, []).append((r["received_at"], r["channel_id"], r["delivery_tag"]))
+    want = []
+    for copies in landed.values():
+        first = min(copies)
+        want += [first, *(c for c in copies if c[0] > first[0] + dt.timedelta(hours=1))]
+    assert sorted((r["received_at"], r["channel_id"], r["delivery_tag"]) for r in got) == sorted(want)
 
 
 def test_replay_moves_rows_that_now_decode_exactly_once(spark, scratch):
@@ -177,3 +185,28 @@ def test_replay_moves_rows_that_now_decode_exactly_once(spark, scratch):
     again = replay_quarantined(spark, paths, decode_later, cols, q_schema).collect()
     assert not [r for r in again if r["outcome"] == "recovered"]
     assert ingest(S.deliveries_stream(spark, root, queue), decode_now, cols, paths).count() == after
+
+
+def test_streams_read_folders_of_part_files(spark, scratch):
+    whole = S.deliveries(spark, data_dir(SF), "telemetry.readings")
+    landed = os.path.join(scratch, "landed")  # laid out as the queue source lands files
+    whole.repartition(3).write.parquet(os.path.join(scratch, "table", "deliveries.parquet"))
+    whole.repartition(3).write.parquet(os.path.join(landed, "telemetry.readings", "batch-1", "slot-0"))
+    for root in (os.path.join(scratch, "table"), landed):
+        stream = S.deliveries_stream(spark, root).writeStream.format("memory").queryName("read_folder").outputMode("append")
+        run_available(stream, tempfile.mkdtemp(prefix="qt-test-"))
+        assert spark.table("read_folder").count() == whole.count()
+
+
+def test_late_messages_survive_stream_deduplication(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    rows = S.deliveries(spark, data_dir(SF)).dropDuplicates(["channel_id", "delivery_tag"])
+    day = F.to_date("received_at")
+    days = [r[0] for r in rows.select(day).distinct().orderBy(day.desc()).collect()]
+    newest, out = days[len(days) // 2], os.path.join(scratch, "out")
+    rows.where(day >= newest).write.parquet(os.path.join(landing, "deliveries.parquet"))
+    PS.stream_dedupe_within_watermark(spark, landing, out)
+    rows.where(day < newest).write.mode("append").parquet(os.path.join(landing, "deliveries.parquet"))
+    got = PS.stream_dedupe_within_watermark(spark, landing, out)
+    keys = lambda df: {(r[0], r[1] or (r[2], r[3])) for r in df.select("queue", "message_id", "channel_id", "delivery_tag").collect()}
+    assert keys(got) == keys(rows.withColumn("message_id", F.col("props.message_id")))
