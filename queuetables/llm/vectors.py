@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from queuetables.llm.common import sorted_groups, stored
 from queuetables.llm.components import connected_components
@@ -30,7 +31,7 @@ def finite_vector(column: str) -> Column:
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Rows of a column of equally long vectors."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float, copy=False).reshape(len(column), -1)
 
 
 def _buckets(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
@@ -133,10 +134,12 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, seed: int = 11) ->
     with nothing; neither are vectors of different length with each other. Equal vectors are
     compared once and count as often as they occur. Rows without a vec_id link with nothing.
     """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
+    # single-precision vectors travel as such and are compared in double precision
+    kind = "array<float>" if vectors.schema["embedding"].dataType == ArrayType(FloatType()) else "array<double>"
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("vector"))
     usable = finite_vector("vector") & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull()
     # + 0.0 turns a negative zero into zero, so that equal vectors have equal hashes
-    plain = F.transform("vector", lambda x: x + F.lit(0.0))
+    plain = F.transform("vector", lambda x: x.cast("double") + F.lit(0.0))
     rows = rows.withColumn("set_a", F.when(usable, F.xxhash64(plain))).withColumn("set_b", F.when(usable, F.xxhash64(F.lit(1), plain)))
     keyed = stored(rows.select("vec_id", "set_a", "set_b"), "vectors")
     same = keyed.where("set_a is not null").groupBy("set_a", "set_b")
@@ -145,7 +148,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.9, seed: int = 11) ->
     distinct = rows.where("set_a is not null").drop("set_a", "set_b").join(same, F.col("vec_id") == F.col("id"))
     distinct = distinct.select("id", "copies", "vector").repartition("id")
     placed = distinct.mapInArrow(
-        partial(_buckets, seed=seed), "bucket long, id long, copies long, vector array<double>, codes binary"
+        partial(_buckets, seed=seed), f"bucket long, id long, copies long, vector {kind}, codes binary"
     )
     placed = stored(placed, "buckets")
     sizes = placed.groupBy("bucket").count().where("count > 1")
