@@ -2,7 +2,7 @@
 
 A data file is a run of records. A record is the payload's length (8 bytes), a masked CRC-32
 of these 8 bytes, the payload and its masked CRC-32 (4 bytes each); all numbers are
-little-endian. The payload is the ids, 4 bytes each. The index file beside it has one entry
+little-endian. The payload is the ids, 2 bytes each if the vocabulary has at most 65,536, else 4. The index file beside it has one entry
 of 20 bytes for each record: the document's id, the record's offset and its number of ids.
 """
 
@@ -12,8 +12,9 @@ import json
 import struct
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from queuetables.sources.tables import work_dir
 
 ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n", "<u4")])
 NO_ID = -(2**63)  # stands for a null doc_id
-REMEMBERED = 400_000  # words whose ids a worker remembers
+REMEMBERED = 1_000_000  # words whose ids a worker remembers
 
 
 def masked_crc(data: bytes) -> int:
@@ -68,11 +69,13 @@ class WordIds(dict):
 
     PUNCTUATION = b".,!?;:*#$%&\"')"
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, end_id: int):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.type = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else "<u4")
+        self.end = np.array(end_id, self.type).tobytes()
         spec = json.loads(self.tokenizer.to_str())
         self.lowers = '"Lowercase"' in json.dumps(spec["normalizer"])
         splits = json.dumps(spec["pre_tokenizer"])
@@ -92,13 +95,15 @@ class WordIds(dict):
         for k in range(0, len(found), 10_000):
             part = found[k : k + 10_000]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
+            self.update((w, np.array(e.ids, self.type).tobytes()) for w, e in zip(part, encoded))
 
     def learn(self, found: set[bytes]) -> None:
         if len(self) > REMEMBERED:
             self.clear()
         parts, other = [], set()
-        for word in found - self.keys():
+        for word in found:
+            if word in self:
+                continue
             letters = word.rstrip(self.PUNCTUATION)
             text = letters.decode()
             if self.letter_runs and text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
@@ -106,27 +111,34 @@ class WordIds(dict):
                 other.add(word[len(letters) :])
             else:
                 other.add(word)
-        self._full(list(other - self.keys()))
+        self._full([w for w in other if w not in self])
+        # arrays have the machine's byte order, which is little-endian wherever Spark runs
         tokenize, letter = self.tokenizer.model.tokenize, self.letters.__getitem__
         for word, letters, rest in parts:
             ids = [t.id for t in tokenize(letters.decode() if letters.isascii() else "".join(map(letter, letters)))]
-            self[word] = struct.pack(f"<{len(ids)}I", *ids) + self[rest]
+            self[word] = array(self.type.char, ids).tobytes() + self[rest]
+
+
+@cache
+def word_ids(tokenizer_file: str, end_id: int) -> WordIds:
+    """What a worker knows of a tokenizer, kept from one task to the next."""
+    return WordIds(tokenizer_file, end_id)
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Write a partition's documents; a retried task writes new files and only those are named."""
-    context, ids = TaskContext.get(), WordIds(tokenizer_file)
+    context, ids = TaskContext.get(), word_ids(tokenizer_file, end_id)
     system, root = opened(folder)
     name = f"part-{context.partitionId():06d}-{context.taskAttemptId()}"
-    end, offset, entries = struct.pack("<I", end_id), 0, []
+    offset, entries = 0, []
     system.create_dir(root, recursive=True)
     with system.open_output_stream(f"{root}/{name}.records") as out:
         for batch in batches:
             texts = [*map(ids.words, byte_values(batch.column("text")))]
             ids.learn(set().union(*texts))
             for doc, text in zip(batch.column("doc_id").to_pylist(), texts):
-                payload = b"".join(map(ids.__getitem__, text)) + end
-                entries.append((NO_ID if doc is None else doc, offset, len(payload) // 4))
+                payload = b"".join(map(ids.__getitem__, text)) + ids.end
+                entries.append((NO_ID if doc is None else doc, offset, len(payload) // ids.type.itemsize))
                 offset += out.write(frame(payload))
     index = np.array(entries, ENTRY)
     with system.open_output_stream(f"{root}/{name}.index") as out:
@@ -152,6 +164,11 @@ def write_token_ids(docs: DataFrame, folder: str, tokenizer_file: str, end_id: i
     return stored(rows.mapInArrow(write, "part long, file string, records long, ids long"), "manifest")
 
 
+def unpacked(payload: bytes, n: int) -> np.ndarray:
+    """The ``n`` ids of a payload."""
+    return np.frombuffer(payload, f"<u{len(payload) // int(n)}").astype("<u4")
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for file, start in ((r["file"], r["start"]) for b in batches for r in b.to_pylist()):
         system, path = opened(file)
@@ -165,14 +182,14 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [
                         pa.array(part["doc_id"], mask=part["doc_id"] == NO_ID),
                         pa.array(starts[k : k + 1000]),
-                        pa.array([read_record(f) for _ in part], pa.binary()),
+                        pa.array([unpacked(read_record(f), e["n"]).tobytes() for e in part], pa.binary()),
                     ],
                     names=["doc_id", "start", "ids"],
                 )
 
 
 def read_token_ids(manifest: DataFrame) -> DataFrame:
-    """Every record of the files of a manifest: ``doc_id``, ``start`` (ids before it) and ``ids`` (packed).
+    """Every record of the files of a manifest: ``doc_id``, ``start`` (ids before it) and ``ids`` (packed, 4 bytes each).
 
     A damaged file fails the job.
     """
@@ -187,7 +204,7 @@ def read_at(file: str, entry: np.void) -> np.ndarray:
     system, path = opened(file)
     with system.open_input_file(f"{path}.records") as f:
         f.seek(int(entry["offset"]))
-        return np.frombuffer(read_record(f), "<u4")
+        return unpacked(read_record(f), entry["n"])
 
 
 def new_folder(docs: DataFrame) -> str:
