@@ -73,7 +73,7 @@ DEFAULTS = {
     "numConsumers": "1",
     "retryBaseMs": "1000",
     "retryMaxMs": "600000",
-    "maxConnectAttempts": "10",
+    "maxConnectAttempts": "20",
     "acknowledge": "true",
     "peekLimit": "100",
 }
@@ -133,9 +133,13 @@ def pika_connection(host: str, port: int, vhost: str, username: str | None, pass
         params["credentials"] = pika.PlainCredentials(username, password or "")
     try:
         return PikaConnection(pika.BlockingConnection(pika.ConnectionParameters(**params)))
+    except (
+        pika.exceptions.AuthenticationError,
+        pika.exceptions.ProbableAuthenticationError,
+        pika.exceptions.ProbableAccessDeniedError,
+    ) as e:
+        raise PermissionError(str(e)) from e
     except pika.exceptions.AMQPConnectionError as e:
-        if isinstance(e, pika.exceptions.ProbableAuthenticationError):
-            raise PermissionError(str(e)) from e
         raise ConnectionRefused(str(e)) from e
 
 
@@ -161,17 +165,13 @@ class PikaChannel:
         self._ch.basic_qos(prefetch_count=prefetch)
 
     def get(self, queue: str, timeout_s: float):
-        deadline = time.monotonic() + timeout_s
-        while True:
-            method, props, body = self._ch.basic_get(queue, auto_ack=False)
-            if method is not None:
-                return Delivery(
-                    method.delivery_tag, bool(method.redelivered), method.exchange, method.routing_key,
-                    _pika_props(props), body,
-                )
-            if time.monotonic() >= deadline:
-                return None
-            time.sleep(0.005)
+        """The next message the broker pushed; the first call subscribes to ``queue``."""
+        method, props, body = next(self._ch.consume(queue, auto_ack=False, inactivity_timeout=timeout_s))
+        if method is None:
+            return None
+        return Delivery(
+            method.delivery_tag, bool(method.redelivered), method.exchange, method.routing_key, _pika_props(props), body
+        )
 
     def ack(self, delivery_tag: int, multiple: bool = True) -> None:
         self._ch.basic_ack(delivery_tag=delivery_tag, multiple=multiple)
@@ -236,6 +236,10 @@ class QueueOptions:
         "acknowledge": ("acknowledge", lambda v: str(v).lower() == "true"),
         "username": ("username", str),
         "password": ("password", str),
+        "host": ("host", str),
+        "fallbackHost": ("fallback_host", str),
+        "port": ("port", int),
+        "vhost": ("vhost", str),
     }
 
     def for_queue(self, queue: str) -> "QueueOptions":
@@ -267,6 +271,14 @@ class QueueOptions:
             per_queue=json.loads(o.get("queuesettings") or "{}"),
         )
 
+    def unacknowledged(self) -> int:
+        """Messages a channel may hold unacknowledged: one batch, or all it reads if it never acknowledges.
+
+        Zero stands for any number, as the protocol has it.
+        """
+        held = self.max_messages * (1 if self.acknowledge else self.max_batches)
+        return held if held <= MAX_PREFETCH else 0
+
     def open_channel(self, factory: Callable[..., Any] | None = None):
         factory = factory or load_factory(self.factory)
         conn = connect_with_failover(
@@ -386,7 +398,7 @@ def consume_batches(
     published = landed_files(folder)
     conn, channel = opts.open_channel(factory)
     try:
-        channel.qos(opts.max_messages)
+        channel.qos(opts.unacknowledged())
         for n in range(len(published), opts.max_batches):
             rows: list[dict] = []
             last_tag = None
@@ -496,7 +508,7 @@ class QueuePeekReader(DataSourceReader):
         opts = self.opts.for_queue(partition.queue)
         conn, channel = opts.open_channel(self.factory)
         try:
-            channel.qos(min(self.opts.peek_limit, MAX_PREFETCH))
+            channel.qos(self.opts.peek_limit if self.opts.peek_limit <= MAX_PREFETCH else 0)
             taken = 0
             while taken < self.opts.peek_limit:
                 got = fetch(channel, partition.queue, self.opts.peek_limit - taken, self.opts.idle_ms / 1000.0)
@@ -569,8 +581,8 @@ def options_from_settings(setting, **extra) -> dict:
 def options_for_queues(settings: list, **extra) -> dict:
     """Source options reading every ``queue_settings`` row's queue in one stream.
 
-    Connection settings come from the first row; each queue keeps its own consumers,
-    batch limits, acknowledgement and user name through ``queueSettings``.
+    Each queue keeps its own hosts, consumers, batch limits, acknowledgement and user
+    name through ``queueSettings``.
     """
     opts = options_from_settings(settings[0], **extra)
     opts.pop("queue")
@@ -580,6 +592,7 @@ def options_for_queues(settings: list, **extra) -> dict:
             s["queue"]: {
                 "numConsumers": s["consumers"], "maxMessagesPerBatch": s["max_messages"],
                 "maxWaitMs": s["max_wait_ms"], "acknowledge": bool(s["acknowledge"]), "username": s["username"],
+                "host": s["host"], "fallbackHost": s["fallback_host"] or s["host"], "port": s["port"], "vhost": s["vhost"],
             }
             for s in settings
         }

@@ -1,5 +1,7 @@
 """Connection failover and option handling of the queue source (no broker needed)."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from queuetables.sources import rabbitmq as R
@@ -123,3 +125,44 @@ def test_attempt_that_loses_a_race_fails_without_acknowledging(monkeypatch, tmp_
 def test_landing_path_must_be_a_shared_folder():
     with pytest.raises(ValueError):
         R.QueueStreamReader({"queue": "q", "host": "h", "landingPath": "s3a://bucket/landing"})
+
+
+class FakeChannel:
+    """The part of pika's channel that the adapter uses; messages are made up for the test."""
+
+    channel_number, is_open = 1, True
+
+    def __init__(self, bodies):
+        self.pushed, self.subscribed, self.prefetch = list(enumerate(bodies, 1)), [], None
+
+    def basic_qos(self, prefetch_count):
+        self.prefetch = prefetch_count
+
+    def consume(self, queue, auto_ack, inactivity_timeout):
+        self.subscribed.append((queue, auto_ack))
+        while self.pushed:
+            tag, body = self.pushed.pop(0)
+            props = dict.fromkeys(["content_type", "content_encoding", "message_id", "correlation_id", "app_id", "type", "priority", "timestamp", "headers"])
+            yield SimpleNamespace(delivery_tag=tag, redelivered=False, exchange="", routing_key=queue), SimpleNamespace(**props), body
+        yield None, None, None
+
+
+def test_messages_come_by_subscription_until_the_queue_is_idle():
+    fake = FakeChannel([b"a", b"b"])
+    channel = R.PikaChannel(fake)
+    channel.qos(2)
+    got = [channel.get("q", 0.01) for _ in range(3)]
+    assert [d and (d.delivery_tag, d.body) for d in got] == [(1, b"a"), (2, b"b"), None]
+    assert fake.prefetch == 2 and set(fake.subscribed) == {("q", False)}
+
+
+def test_each_queue_keeps_its_own_host():
+    row = dict(fallback_host=None, port=5672, vhost="/", max_messages=10, max_wait_ms=5, consumers=1, acknowledge=True, username=None)
+    opts = R.QueueOptions.parse(R.options_for_queues([{**row, "queue": "a", "host": "h1"}, {**row, "queue": "b", "host": "h2"}]))
+    assert [opts.for_queue(q).host for q in "ab"] == ["h1", "h2"]
+
+
+def test_a_queue_that_is_never_acknowledged_may_send_all_its_batches():
+    options = {"queue": "q", "host": "h", "maxMessagesPerBatch": "10", "maxBatchesPerTask": "3"}
+    assert R.QueueOptions.parse(options).unacknowledged() == 10
+    assert R.QueueOptions.parse({**options, "acknowledge": "false"}).unacknowledged() == 30
