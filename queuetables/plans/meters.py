@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from queuetables.operators.sequence import with_previous
 from queuetables.plans.common import decoded_records
+from queuetables.sources.tables import stored
 
 
 def meter_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -24,7 +25,7 @@ def meter_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def meter_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Per meter, the register change since its previous reading (resets handled)."""
-    r = meter_readings(spark, root)
+    r = stored(meter_readings(spark, root), "meter_readings")  # read for the rows and for the ends of days
     prev = with_previous(r, ["meter_id"], "read_at", F.to_date("read_at"), ["register_wh"])
     delta = F.col("register_wh") - F.col("prev_register_wh")
     return prev.select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from queuetables.operators.sequence import trailing_mean
 from queuetables.plans.common import decoded_records, not_nan
+from queuetables.sources.tables import stored
 
 PIVOT_METRICS = ["temperature", "humidity", "pressure", "co2", "battery", "rssi", "voltage"]
 LATE_AFTER_MINUTES = 10
@@ -57,8 +58,12 @@ def stale_devices(spark: SparkSession, root: str, hours: int = STALE_AFTER_HOURS
 
 
 def reading_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    """Readings more than four population standard deviations from their series mean."""
-    r = readings(spark, root)
+    """Readings more than four population standard deviations from their series mean.
+
+    The statistics and the comparison read one stored copy of the decoded readings.
+    """
+    r = readings(spark, root).select("channel_id", "delivery_tag", "device_id", "metric", "ts", "value")
+    r = stored(r, "readings")
     v = not_nan("value")
     stats = r.groupBy("device_id", "metric").agg(
         F.count(v).alias("_n"), F.avg(v).alias("_mean"), F.stddev_pop(v).alias("_sd")
@@ -81,9 +86,11 @@ def readings_moving_average(spark: SparkSession, root: str, window: int = MOVING
     """Per device and metric, the mean of each reading and its ``window - 1`` predecessors.
 
     Computed per device and day, with the last readings of earlier days borrowed, so a
-    device with a very large share of readings is still spread over many tasks.
+    device with a very large share of readings is still spread over many tasks. Decoded
+    readings are stored once, as the blocks and what they borrow both read them.
     """
     r = readings(spark, root).select("channel_id", "delivery_tag", "device_id", "metric", "ts", "value")
+    r = stored(r, "readings")
     return trailing_mean(
         r, ["device_id", "metric"], ["ts", "channel_id", "delivery_tag"], F.to_date("ts"),
         not_nan("value"), window - 1, "moving_avg",
