@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ LONGEST = 16  # bytes; the few pieces that are longer aren't used
 # Pieces don't cross the borders of these runs: a word with the space before it, or white space.
 # A word of over 31 bytes is several runs.
 RUN = re.compile(rb" ?[^\s]{1,31}|\s{1,31}")
+BLOCK_RUNS = 100_000  # runs drawn at a time
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -131,17 +132,44 @@ class Pieces:
         return first, chances, chosen
 
     def sample(self, texts: list[bytes], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Drawn pieces of all texts one after another, and how many each text has."""
+        """Drawn pieces of all texts one after another, and how many each text has.
+
+        Runs are drawn in blocks, so that memory doesn't grow with the length of texts.
+        """
+        block: list[bytes] = []
+        states: list[np.ndarray] = []
+        pieces, counts = [], np.zeros(len(texts), np.int64)
+        owners: list[tuple[int, int]] = []  # text and its number of runs in the block
+
+        def draw() -> None:
+            ids, drawn = self._draw(block, np.concatenate(states))
+            ends = np.cumsum([n for _, n in owners])
+            totals = np.concatenate([[0], np.cumsum(drawn)])[np.concatenate([[0], ends])]
+            for (text, _), n in zip(owners, np.diff(totals)):
+                counts[text] += n
+            pieces.append(ids)
+            block.clear(), states.clear(), owners.clear()
+
+        for k, text in enumerate(texts):
+            runs = (m.group() for m in RUN.finditer(text))
+            place = 0
+            while part := list(islice(runs, BLOCK_RUNS - len(block))):
+                places = np.arange(place, place + len(part), dtype=np.uint64)
+                states.append(mixed(seeds[k] + places * _STEP))
+                owners.append((k, len(part)))
+                block += part
+                place += len(part)
+                if len(block) == BLOCK_RUNS:
+                    draw()
+        if block:
+            draw()
+        return np.concatenate([np.empty(0, np.int32), *pieces]), counts
+
+    def _draw(self, all_runs: list[bytes], state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces drawn for runs one after another, and how many each run has."""
         numbers = Numbers()
-        found = [RUN.findall(t) for t in texts]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        if not counts.sum():
-            return np.empty(0, np.int32), counts
-        which = np.fromiter(map(numbers.__getitem__, chain.from_iterable(found)), np.int64, int(counts.sum()))
+        which = np.fromiter(map(numbers.__getitem__, all_runs), np.int64, len(all_runs))
         runs = list(numbers)
-        text = np.repeat(np.arange(len(texts)), counts)
-        place = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
-        state = mixed(seeds[text] + place.astype(np.uint64) * _STEP)
         first, chances, chosen = self.lattice(runs)
         end = np.fromiter(map(len, runs), np.int64, len(runs))[which]
         alive, steps = np.arange(len(which)), []
@@ -159,7 +187,7 @@ class Pieces:
         out = np.empty(int(drawn.sum()), np.int32)
         for k, (rows, ids) in enumerate(steps):
             out[last[rows] - k] = ids
-        return out, np.bincount(text, drawn, len(texts)).astype(np.int64)
+        return out, drawn
 
     def decode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The bytes of all pieces in a row, and where each piece ends."""
@@ -187,20 +215,23 @@ def _encode(batches: Iterator[pa.RecordBatch], model_file: str, sharpness: float
         yield pa.RecordBatch.from_arrays([*batch.columns, rows], names=[*batch.schema.names, "pieces"])
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    small_batches(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def encode_pieces(docs: DataFrame, model_file: str, sharpness: float = 1.0, seed: int = 0) -> DataFrame:
     """``doc_id``, ``text`` and ``pieces``, a sampled segmentation of the text as piece ids.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are left out. Rows of equal doc_id, text and
     ``seed`` get equal pieces; another seed gives another sample. A null text has null pieces, an empty one none.
     """
-    small_batches(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     encode = partial(_encode, model_file=model_file, sharpness=sharpness, seed=seed)
-    return rows.mapInArrow(encode, "doc_id long, text string, pieces array<int>")
+    return _keyed_texts(docs).mapInArrow(encode, "doc_id long, text string, pieces array<int>")
 
 
 def _decode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
-    pieces = vocabulary(model_file)
+    pieces = vocabulary(model_file, 1.0)
     for batch in batches:
         column = batch.column("pieces")
         data, ends = pieces.decode(column.flatten().to_numpy())
@@ -220,8 +251,17 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     return rows.mapInArrow(partial(_decode, model_file=model_file), f"{fields}, decoded string")
 
 
+def _segment(batches: Iterator[pa.RecordBatch], model_file: str, seed: int) -> Iterator[pa.RecordBatch]:
+    for batch in _decode(_encode(batches, model_file, 1.0, seed), model_file):
+        text, decoded = batch.column("text"), batch.column("decoded")
+        same = pc.if_else(pc.is_null(text), pc.is_null(decoded), pc.fill_null(pc.equal(text, decoded), False))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("pieces"), same], names=["doc_id", "pieces", "lossless"])
+
+
 def segmented(docs: DataFrame, model_file: str, seed: int = 0) -> DataFrame:
-    """``doc_id``, ``pieces``, ``n_pieces`` and ``lossless`` (decoding the pieces gives the text back) of each row."""
-    decoded = decode_pieces(encode_pieces(docs, model_file, seed=seed), model_file)
-    lossless = F.col("decoded").eqNullSafe(F.col("text")).alias("lossless")
-    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), lossless)
+    """``doc_id``, ``pieces``, ``n_pieces`` and ``lossless`` (decoding the pieces gives the text back) of each row.
+
+    One Python worker encodes and decodes a text, so that a task holds one vocabulary and texts travel once.
+    """
+    rows = _keyed_texts(docs).mapInArrow(partial(_segment, model_file=model_file, seed=seed), "doc_id long, pieces array<int>, lossless boolean")
+    return rows.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "lossless")
