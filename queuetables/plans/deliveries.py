@@ -176,6 +176,73 @@ WHERE NOT EXISTS (SELECT 1 FROM deliveries d WHERE d.queue = p.queue AND d.props
 """
 
 
+def queue_backlog_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per queue and hour, published messages still waiting to land: at most, and at the hour's end.
+
+    Changes are summed within each minute first, so no task handles all messages of a
+    queue; what carries over from minute to minute is summed over one row per minute.
+    """
+    m = _published(spark, root).join(_landed(spark, root), ["queue", "message_id"], "left")
+    waits = F.col("first_received").isNull() | (F.col("first_received") > F.col("first_published"))
+
+    def change(at: str, step: int) -> F.Column:
+        return F.struct(
+            F.col(at).alias("at"), F.when(waits, step).otherwise(0).alias("step"),
+            F.lit(int(step > 0)).alias("published"), F.lit(int(step < 0)).alias("landed"),
+        )
+
+    changes = m.select("queue", F.inline(F.array(change("first_published", 1), change("first_received", -1))))
+    changes = changes.where(F.col("at").isNotNull()).withColumn("minute", F.date_trunc("minute", "at"))
+    level = F.sum("step").over(Window.partitionBy("queue", "minute").orderBy("at"))
+    minutes = changes.withColumn("level", level).groupBy("queue", "minute").agg(
+        F.sum("step").alias("step"), F.max("level").alias("peak"), F.min("at").alias("first_at"),
+        F.sum("published").alias("published"), F.sum("landed").alias("landed"),
+    )
+    hour = F.date_trunc("hour", "minute")
+    after = F.sum("step").over(Window.partitionBy("queue").orderBy("minute"))
+    minutes = minutes.withColumn("hour", hour).withColumn("after", after)
+    before = F.col("after") - F.col("step")
+    # messages that waited before a minute also did in its hour, unless the hour begins with the change
+    peak = F.greatest(before + F.col("peak"), F.when(F.col("first_at") > F.col("hour"), before))
+    hours = minutes.groupBy("queue", "hour").agg(
+        F.sum("published").alias("published"), F.sum("landed").alias("landed"),
+        F.max(peak).alias("peak_waiting"), F.max_by("after", "minute").alias("waiting_at_end"),
+    )
+    per_queue = Window.partitionBy("queue")
+    hours = hours.withColumn("_from", F.min(F.when(F.col("published") > 0, F.col("hour"))).over(per_queue))
+    hours = hours.withColumn("_next", F.lead("hour").over(per_queue.orderBy("hour"))).where("hour >= _from")
+    # hours without changes repeat the level that the last one left
+    until = F.coalesce(F.col("_next") - F.expr("interval 1 hour"), F.col("hour"))
+    filled = hours.withColumn("_hour", F.explode(F.sequence("hour", until, F.expr("interval 1 hour"))))
+    own = F.col("_hour") == F.col("hour")
+    return filled.select(
+        "queue", F.col("_hour").alias("hour"),
+        F.when(own, F.col("published")).otherwise(0).alias("published"),
+        F.when(own, F.col("landed")).otherwise(0).alias("landed"),
+        F.when(own, F.col("peak_waiting")).otherwise(F.col("waiting_at_end")).alias("peak_waiting"),
+        "waiting_at_end",
+    )
+
+
+QUEUE_BACKLOG_HOURLY_SQL = """
+WITH p AS (SELECT queue, message_id, min(published_at) AS pub FROM publish_log GROUP BY 1, 2),
+l AS (SELECT queue, props.message_id AS message_id, min(received_at) AS rec FROM deliveries
+      WHERE props.message_id IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT p.queue, pub, rec FROM p LEFT JOIN l USING (queue, message_id)),
+span AS (SELECT queue, date_trunc('hour', min(pub)) AS a,
+                date_trunc('hour', greatest(max(pub), coalesce(max(rec), max(pub)))) AS b FROM m GROUP BY 1),
+h AS (SELECT queue, unnest(generate_series(a, b, INTERVAL 1 HOUR)) AS hour FROM span),
+steps AS (SELECT queue, hour AS moment, 0 AS step, 0 AS published, 0 AS landed FROM h
+          UNION ALL SELECT queue, pub, CASE WHEN rec <= pub THEN 0 ELSE 1 END, 1, 0 FROM m
+          UNION ALL SELECT queue, rec, CASE WHEN rec <= pub THEN 0 ELSE -1 END, 0, 1 FROM m WHERE rec IS NOT NULL),
+levels AS (SELECT *, sum(step) OVER (PARTITION BY queue ORDER BY moment) AS waiting FROM steps)
+SELECT h.queue, h.hour, CAST(sum(published) AS BIGINT) AS published, CAST(sum(landed) AS BIGINT) AS landed,
+       CAST(max(waiting) AS BIGINT) AS peak_waiting, CAST(arg_max(waiting, moment) AS BIGINT) AS waiting_at_end
+FROM h JOIN levels v ON v.queue = h.queue AND date_trunc('hour', v.moment) = h.hour
+GROUP BY 1, 2
+"""
+
+
 def _latencies(spark: SparkSession, root: str) -> DataFrame:
     both = _published(spark, root).join(_landed(spark, root), ["queue", "message_id"])
     return both.withColumn("latency_ms", (_micros("first_received") - _micros("first_published")) / F.lit(1000.0))

@@ -15,6 +15,7 @@ CASES = [
     (PD.redelivery_lag, PD.REDELIVERY_LAG_SQL),
     (PD.message_gap_detection, PD.MESSAGE_GAP_DETECTION_SQL),
     (PD.publish_reconciliation, PD.PUBLISH_RECONCILIATION_SQL),
+    (PD.queue_backlog_hourly, PD.QUEUE_BACKLOG_HOURLY_SQL),
     (PD.end_to_end_latency, PD.END_TO_END_LATENCY_SQL),
     (PD.channel_summary, PD.CHANNEL_SUMMARY_SQL),
     (PD.queue_hourly_volume, PD.QUEUE_HOURLY_VOLUME_SQL),
