@@ -2,8 +2,9 @@
 
 Every document of a source starts with the same, fractional number of copies. Documents are
 then paired: words move at random from one to the other, as likely to help either, until
-the copies of one of the two are a whole number (pivotal sampling, a dependent rounding).
-The sum of words never changes. Small groups do this at once, and what is left of each
+the copies of one of the two reach the next whole number (pivotal sampling, a dependent
+rounding). So a document due 1.05 copies is taken once or twice, never left out. The sum of
+words never changes. Small groups do this at once, and what is left of each
 group, one document, enters the next round, as in a reduction tree.
 """
 
@@ -47,8 +48,8 @@ def _pair(state: Column, x: Column, seed: int) -> Column:
     def moved(state: Column) -> Column:
         a = state["open"]
         a_size, b_size = -a["smaller"], -x["smaller"]
-        up = F.least((F.ceil(a["copies"]) - a["copies"]) * a_size, x["copies"] * b_size)
-        down = F.least((a["copies"] - F.floor(a["copies"])) * a_size, (MOST_COPIES - x["copies"]) * b_size)
+        up = F.least((F.ceil(a["copies"]) - a["copies"]) * a_size, (x["copies"] - F.floor(x["copies"])) * b_size)
+        down = F.least((a["copies"] - F.floor(a["copies"])) * a_size, (F.ceil(x["copies"]) - x["copies"]) * b_size)
         chance = F.pmod(F.xxhash64(F.lit(seed), a["doc_id"], x["doc_id"]), F.lit(2**40)) / float(2**40)
 
         def settled(words: Column) -> Column:
