@@ -7,14 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from queuetables.llm.align import align_tokens
 from queuetables.llm.common import read_table
 from queuetables.llm.langid import identify_language, learn_languages
+from queuetables.llm.lines import drop_repeated_lines
 from queuetables.llm.lm import score_texts
 from queuetables.llm.mixing import mix_sources
 from queuetables.llm.neardup import near_duplicates
 from queuetables.llm.pii import find_personal_data
 from queuetables.llm.pieces import segmented
 from queuetables.llm.records import new_folder, read_token_ids, write_token_ids
+from queuetables.llm.search import search_documents
 from queuetables.llm.sharding import place
 from queuetables.llm.topk import top_inner_products
 from queuetables.llm.vectors import similar_vectors
@@ -98,3 +101,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer match in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return align_tokens(read_table(spark, folder, "documents"), *files)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without lines of 20 characters or more that three documents share.
+
+    ``kept_sha256`` is the SHA-256 of the text that stays.
+    """
+    kept = drop_repeated_lines(read_table(spark, folder, "documents"), least_chars=20, least_docs=3)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
