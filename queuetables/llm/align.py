@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache, partial
 from itertools import chain
@@ -29,8 +30,9 @@ from queuetables.llm.common import small_batches, sorted_groups, stored
 PART = re.compile(r"[ \t\n]*[^ \t\n]+|[ \t\n]+")
 OTHER_SPACE = re.compile(r"[^\S \t\n]")
 CUT = re.compile(r"(?<=\S)(?=[ \t\n])")  # the same cuts, for texts with other white space
-REMEMBERED = 1_000_000  # parts, and tens of characters of parts, that a worker remembers
-CHUNK_DOCS, CHUNK_LINKS = 2**16, 4_000_000  # documents that share a bitmap
+REMEMBERED = 400_000  # parts, and tens of characters of parts, that a worker remembers
+STEP_DOCS = 200  # documents aligned at a time
+CHUNK_DOCS, CHUNK_LINKS = 2**16, 2_000_000  # documents that share a bitmap, and about as many links
 DENSE = CHUNK_DOCS // 8  # bytes of a bitmap with a bit for each document; shorter ones list 2-byte numbers
 FIELDS = (
     "chunk long, doc int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -74,8 +76,8 @@ class Aligned:
         self.numbers: dict[str, int] = {}
         self.characters = 0
         self.groups: list[bytes] = []
-        self.counts = np.empty((0, 3), np.int64)  # A tokens, B tokens, links; zeros: the tokens don't give the part back
-        self.pairs = np.empty(0, np.int64)
+        self.counts = array("q")  # of a part: A tokens, B tokens, links, links before; no tokens: they don't give the part back
+        self.pairs = array("q")
 
     def _pieces(self, parts: list[str]) -> list[list[int]]:
         """B's ids; B puts a space before each part, which counts only where the part starts with one."""
@@ -117,8 +119,9 @@ class Aligned:
         self.groups += [b";".join(groups[s:e]) for s, e in zip([0, *ends], ends)]
         self.numbers.update(zip(parts, range(len(self.numbers), len(self.numbers) + len(parts))))
         self.characters += len(text)
-        self.counts = np.concatenate([self.counts, np.column_stack([n_a, n_b, links])])
-        self.pairs = np.concatenate([self.pairs, a_ids[a_last] * len(self.b_bytes) + b_ids[b_last]])
+        before = len(self.pairs) + np.cumsum(links) - links
+        self.counts.frombytes(np.column_stack([n_a, n_b, links, before]).tobytes())
+        self.pairs.frombytes((a_ids[a_last] * len(self.b_bytes) + b_ids[b_last]).tobytes())
 
     def of(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
         """For each text its counts and the hash of its groups; and of all links the text and the pair."""
@@ -131,17 +134,19 @@ class Aligned:
             self.learn(new)
         numbers = np.fromiter(map(self.numbers.__getitem__, parts), np.int64, len(parts))
         owners = np.repeat(np.arange(len(texts)), sizes)
-        counts = self.counts[numbers]
+        known = np.frombuffer(self.counts, np.int64).reshape(-1, 4) if parts else np.empty((0, 4), np.int64)
+        counts = known[numbers]
         lost = np.bincount(owners, counts[:, 0] == 0, len(texts)) > 0
         if lost.any():
             numbers, owners = numbers[~lost[owners]], owners[~lost[owners]]
-            counts, sizes = self.counts[numbers], np.where(lost, 0, sizes)
+            counts, sizes = known[numbers], np.where(lost, 0, sizes)
         named, ends = [self.groups[n] for n in numbers.tolist()], np.cumsum(sizes).tolist()
         hashes = [hashlib.sha256(b";".join(named[s:e])).hexdigest() if s < e else "" for s, e in zip([0, *ends], ends)]
-        totals = np.column_stack([np.bincount(owners, c, len(texts)) for c in counts.T]).astype(np.int64)
-        links, firsts = counts[:, 2], (np.cumsum(self.counts[:, 2]) - self.counts[:, 2])[numbers]
-        places = np.repeat(firsts - np.cumsum(links) + links, links) + np.arange(int(links.sum()))
-        return totals, hashes, np.repeat(owners, links), self.pairs[places]
+        totals = np.column_stack([np.bincount(owners, c, len(texts)) for c in counts.T[:3]]).astype(np.int64)
+        links, before = counts.T[2:]
+        places = np.repeat(before - np.cumsum(links) + links, links) + np.arange(int(links.sum()))
+        pairs = np.frombuffer(self.pairs, np.int64)[places] if len(places) else places
+        return totals, hashes, np.repeat(owners, links), pairs
 
 
 @cache
@@ -212,9 +217,9 @@ def _index(batches: Iterator[pa.RecordBatch], files: tuple[str, str], most_links
             yield rows(len(part), chunk=np.full(len(part), chunk), pair=part, planes=planes[k : k + 10_000])
         docs.clear(), pairs.clear()
 
-    for batch in batches:
+    for batch in (b.slice(k, STEP_DOCS) for b in batches for k in range(0, b.num_rows, STEP_DOCS)):
         totals, groups, owners, linked = aligned.of(batch.column("text").to_pylist())
-        if held + len(totals) > CHUNK_DOCS or sum(map(len, pairs)) > most_links:
+        if held + len(totals) > CHUNK_DOCS or pairs and sum(map(len, pairs)) > most_links:
             yield from postings()
             chunk, held = chunk + 1, 0
         n_a, n_b, n_links = totals.T

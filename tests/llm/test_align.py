@@ -43,11 +43,11 @@ def expected(texts):
     ]
 
 
-@pytest.mark.parametrize("chunk_links", [4_000_000, 0])
+@pytest.mark.parametrize("chunk_links", [align.CHUNK_LINKS, 0])
 def test_equals_whole_texts(spark, monkeypatch, chunk_links):
     monkeypatch.setattr(align, "CHUNK_LINKS", chunk_links)
     rng = random.Random(2)
-    texts = TEXTS + ["".join(rng.choices(" \n\tab's1.é", k=rng.randint(1, 30))) for _ in range(300)]
+    texts = TEXTS + ["".join(rng.choices(" \n\tab's1.é", k=rng.randint(1, 30))) for _ in range(900)]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, pair string").repartition(3)
     got = align.align_tokens(docs, *FILES).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == expected(texts)
