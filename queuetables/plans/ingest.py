@@ -1,9 +1,10 @@
 """Streaming ingestion jobs, one per queue, and the config-driven job over all queues.
 
 Each job streams the landed deliveries of its queue, decodes every micro-batch with the
-queue's decoder, and writes a typed table and a quarantine table under a fresh folder
-below ``spark.checkpoint.dir``. The functions return the typed table once the stream
-has processed everything available.
+queue's decoder, and writes a typed table and a quarantine table. The functions return the
+typed table once the stream has processed everything available. Tables and checkpoint lie in the
+folder ``out``, by default a new one below ``spark.checkpoint.dir``; called again with the same folder, a
+job takes what has landed since.
 """
 
 from __future__ import annotations
@@ -28,47 +29,47 @@ def message_id():
     return F.col("props.message_id").alias("message_id")
 
 
-def _queue_job(spark: SparkSession, root: str, queue: str, job: str, record_columns) -> DataFrame:
+def _queue_job(spark: SparkSession, root: str, queue: str, job: str, record_columns, out: str | None) -> DataFrame:
     setting = settings_by_queue(spark, root)[queue]
     subjects = S.subjects_from_rows(S.schema_rows(spark, root))
     decode = decoder_for(setting, subjects)
-    paths = IngestPaths(S.work_dir(spark, job))
+    paths = IngestPaths(out or S.work_dir(spark, job))
     return ingest(S.deliveries_stream(spark, root, queue), decode, record_columns, paths)
 
 
-def ingest_readings(spark: SparkSession, root: str) -> DataFrame:
+def ingest_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """telemetry.readings into a typed readings table in the reader schema."""
-    return _queue_job(spark, root, "telemetry.readings", "ingest_readings", [*ENVELOPE, message_id(), "value.*"])
+    return _queue_job(spark, root, "telemetry.readings", "ingest_readings", [*ENVELOPE, message_id(), "value.*"], out)
 
 
-def ingest_orders(spark: SparkSession, root: str) -> DataFrame:
+def ingest_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """orders.events (frame byte 0x00) into a typed order-events table."""
-    return _queue_job(spark, root, "orders.events", "ingest_orders", [*ENVELOPE, message_id(), "value.*"])
+    return _queue_job(spark, root, "orders.events", "ingest_orders", [*ENVELOPE, message_id(), "value.*"], out)
 
 
-def ingest_billing(spark: SparkSession, root: str) -> DataFrame:
+def ingest_billing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """billing.events (frame byte ASCII '2') into a typed billing-events table."""
-    return _queue_job(spark, root, "billing.events", "ingest_billing", [*ENVELOPE, message_id(), "value.*"])
+    return _queue_job(spark, root, "billing.events", "ingest_billing", [*ENVELOPE, message_id(), "value.*"], out)
 
 
-def ingest_pageviews(spark: SparkSession, root: str) -> DataFrame:
+def ingest_pageviews(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """web.sessions (headerless Avro) into a typed pageviews table."""
-    return _queue_job(spark, root, "web.sessions", "ingest_pageviews", [*ENVELOPE, message_id(), "value.*"])
+    return _queue_job(spark, root, "web.sessions", "ingest_pageviews", [*ENVELOPE, message_id(), "value.*"], out)
 
 
-def ingest_app_logs(spark: SparkSession, root: str) -> DataFrame:
+def ingest_app_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """app.logs into a table of text lines, decoded leniently."""
-    return _queue_job(spark, root, "app.logs", "ingest_app_logs", [*ENVELOPE, F.col("value").alias("line")])
+    return _queue_job(spark, root, "app.logs", "ingest_app_logs", [*ENVELOPE, F.col("value").alias("line")], out)
 
 
-def ingest_audit_raw(spark: SparkSession, root: str) -> DataFrame:
+def ingest_audit_raw(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """audit.raw into a table of raw bodies, passed through unchanged."""
-    return _queue_job(spark, root, "audit.raw", "ingest_audit_raw", [*ENVELOPE, message_id(), F.col("value").alias("body")])
+    return _queue_job(spark, root, "audit.raw", "ingest_audit_raw", [*ENVELOPE, message_id(), F.col("value").alias("body")], out)
 
 
-def ingest_meter_readings(spark: SparkSession, root: str) -> DataFrame:
+def ingest_meter_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """meter.packed through the user's packed-layout decoder into a meter-readings table."""
-    return _queue_job(spark, root, "meter.packed", "ingest_meter_readings", [*ENVELOPE, "value.*"])
+    return _queue_job(spark, root, "meter.packed", "ingest_meter_readings", [*ENVELOPE, "value.*"], out)
 
 
 def ingest_all_queues(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -115,9 +116,9 @@ def ingest_all_queues(spark: SparkSession, root: str, out: str) -> DataFrame:
     return read_epochs(spark, metrics_path, METRICS_SCHEMA, keep_epoch=True)
 
 
-def ingest_by_queue_settings(spark: SparkSession, root: str) -> DataFrame:
+def ingest_by_queue_settings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per configured queue: deliveries, decoded and quarantined, from one ingestion run."""
-    metrics = ingest_all_queues(spark, root, S.work_dir(spark, "ingest_by_queue_settings"))
+    metrics = ingest_all_queues(spark, root, out or S.work_dir(spark, "ingest_by_queue_settings"))
     totals = metrics.groupBy("queue").agg(
         F.sum("rows").alias("deliveries"), F.sum("records").alias("decoded"), F.sum("failures").alias("quarantined")
     )
@@ -128,7 +129,6 @@ def ingest_by_queue_settings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-
 def replay_quarantined(
     spark: SparkSession, paths: IngestPaths, decode, record_columns, quarantine_schema
 ) -> DataFrame:
