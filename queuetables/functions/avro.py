@@ -1,51 +1,32 @@
-"""Avro schemas and the Avro binary encoding, from the public Avro specification.
+"""Avro schemas, from the public Avro specification.
 
 Spark's own ``from_avro`` needs the ``spark-avro`` package, which is not always on the
-classpath. This module gives the decoders in :mod:`queuetables.operators.decode` what
-they need instead:
+classpath. This module gives the decoders in :mod:`queuetables.operators.decode` the schema side:
 
 * :func:`parse_schema` turns Avro schema JSON into a small tree of schema nodes, with
   named types, namespaces and aliases resolved.
 * :func:`spark_type` maps a schema to the Spark type that ``from_avro`` would produce.
-* :func:`compile_reader` builds a function that reads one binary datum written with a
-  writer schema and returns it in the shape of a reader schema, applying Avro schema
-  resolution (field matching by name or alias, defaults, promotions, enum and union
-  resolution). It runs inside Arrow UDFs on executors, one datum per message.
 * :func:`check_compatible` answers whether data written with one schema can be read
   with another, so jobs can refuse to start on the driver instead of failing per row.
 
-Values come back in the form Arrow needs to build a Spark column: records as dicts,
-timestamps as integer microseconds, dates as integer days, decimals as ``Decimal``.
+:mod:`queuetables.functions.avro_columns` reads the data.
 """
 
 from __future__ import annotations
 
 import json
-import struct
 from decimal import Decimal
-from typing import Any, Callable
+from typing import Any
 
 from pyspark.sql import types as T
 
 PRIMITIVES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
 
-# Read records with one generated function per (writer, reader) pair, primitive fields
-# inline (about twice as fast as chained closures); False keeps the closures only.
-GENERATE_RECORD_READERS = True
-
-# Largest element count accepted for one array or map whose items may take no bytes
-# (for example an array of nulls); bigger counts are treated as corrupt input.
-MAX_ZERO_SIZE_ITEMS = 1 << 20
-
 
 class AvroSchemaError(ValueError):
     """The schema JSON is not a valid Avro schema, or cannot be mapped to Spark."""
 
 
-class AvroReadError(ValueError):
-    """A datum could not be read: it is truncated, or holds an impossible value."""
-
-
 class AvroResolutionError(ValueError):
     """Data written with the writer schema cannot be read with the reader schema."""
 
@@ -228,11 +209,11 @@ def _parse(data, namespace, names) -> Schema:
 # ----------------------------------------------------------------------- spark types
 
 
-def _is_decimal(s: Schema) -> bool:
+def is_decimal(s: Schema) -> bool:
     return s.logical == "decimal" and s.kind in ("bytes", "fixed")
 
 
-def _decimal_params(s: Schema) -> tuple[int, int]:
+def decimal_params(s: Schema) -> tuple[int, int]:
     props = s.props
     return int(props.get("precision")), int(props.get("scale", 0))
 
@@ -261,8 +242,8 @@ def _spark_type(s: Schema, stack: set) -> T.DataType:
     if k == "double":
         return T.DoubleType()
     if k in ("bytes", "fixed"):
-        if _is_decimal(s):
-            p, sc = _decimal_params(s)
+        if is_decimal(s):
+            p, sc = decimal_params(s)
             return T.DecimalType(p, sc)
         return T.BinaryType()
     if k in ("string", "enum"):
@@ -293,62 +274,10 @@ def _spark_type(s: Schema, stack: set) -> T.DataType:
     raise AvroSchemaError(f"no Spark type for {k}")
 
 
-# ------------------------------------------------------------------ binary reading
-
-
-def _read_long(b: bytes, p: int, n: int) -> tuple[int, int]:
-    if p >= n:
-        raise AvroReadError("bytes ran out in a long")
-    c = b[p]
-    p += 1
-    v = c & 0x7F
-    shift = 7
-    while c & 0x80:
-        if p >= n:
-            raise AvroReadError("bytes ran out in a long")
-        if shift >= 70:
-            raise AvroReadError("varint longer than 10 bytes")
-        c = b[p]
-        p += 1
-        v |= (c & 0x7F) << shift
-        shift += 7
-    v &= 0xFFFFFFFFFFFFFFFF
-    return (v >> 1) ^ -(v & 1), p
-
-
-def _read_int(b: bytes, p: int, n: int) -> tuple[int, int]:
-    if p >= n:
-        raise AvroReadError("bytes ran out in an int")
-    c = b[p]
-    p += 1
-    v = c & 0x7F
-    shift = 7
-    while c & 0x80:
-        if p >= n:
-            raise AvroReadError("bytes ran out in an int")
-        if shift >= 35:
-            raise AvroReadError("varint longer than 5 bytes")
-        c = b[p]
-        p += 1
-        v |= (c & 0x7F) << shift
-        shift += 7
-    v &= 0xFFFFFFFF
-    return (v >> 1) ^ -(v & 1), p
-
-
-def _read_length(b: bytes, p: int, n: int) -> tuple[int, int]:
-    size, p = _read_long(b, p, n)
-    if size < 0:
-        raise AvroReadError("negative length")
-    if p + size > n:
-        raise AvroReadError("length longer than the bytes that remain")
-    return size, p
-
-
-Reader = Callable[[bytes, int, int], tuple[Any, int]]
-
-
-def _min_size(s: Schema, stack=frozenset()) -> int:
+# ------------------------------------------------------------------ resolution rules
+
+
+def min_size(s: Schema, stack=frozenset()) -> int:
     """Fewest bytes any datum of this schema can take; bounds element counts."""
     k = s.kind
     if k == "null":
@@ -362,30 +291,10 @@ def _min_size(s: Schema, stack=frozenset()) -> int:
     if k == "record":
         if s.fullname in stack:
             return 0
-        return sum(_min_size(f.schema, stack | {s.fullname}) for f in s.fields)
+        return sum(min_size(f.schema, stack | {s.fullname}) for f in s.fields)
     return 1
 
 
-def _convert_out(s: Schema) -> Callable[[Any], Any] | None:
-    """Conversion from the raw datum to the value handed to Arrow, for logical types."""
-    if s.kind == "long" and s.logical == "timestamp-millis":
-        return lambda v: v * 1000
-    if s.kind == "long" and s.logical == "local-timestamp-millis":
-        return lambda v: v * 1000
-    if _is_decimal(s):
-        precision, scale = _decimal_params(s)
-        limit = 10**precision
-
-        def to_decimal(raw: bytes) -> Decimal:
-            unscaled = int.from_bytes(raw, "big", signed=True)
-            if abs(unscaled) >= limit:
-                raise AvroReadError(f"decimal needs more than {precision} digits")
-            return Decimal(unscaled).scaleb(-scale)
-
-        return to_decimal
-    return None
-
-
 def _branch_key(s: Schema) -> str:
     return s.name if s.kind in ("record", "enum", "fixed") else s.kind
 
@@ -408,7 +317,7 @@ _PROMOTIONS = {
 }
 
 
-def _matches(w: Schema, r: Schema) -> bool:
+def matches(w: Schema, r: Schema) -> bool:
     """Avro's schema-match rule for choosing a union branch (no deep checking)."""
     if w.kind == r.kind:
         if w.kind in ("record", "enum", "fixed"):
@@ -417,450 +326,28 @@ def _matches(w: Schema, r: Schema) -> bool:
     return (w.kind, r.kind) in _PROMOTIONS
 
 
-def _default_value(r: Schema, value: Any) -> Any:
-    """Turn a field default, given as JSON, into the reader's output value."""
-    k = r.kind
-    if k == "union":
-        # A union's default belongs to its first branch.
-        return _default_value(r.branches[0], value)
+def default_value(r: Schema, value: Any) -> Any:
+    """A field default, given as JSON, as the value that Arrow takes."""
+    if r.kind == "union":
+        return default_value(r.branches[0], value)  # a union's default belongs to its first branch
     if value is None:
         return None
-    if k in ("bytes", "fixed"):
-        raw = value.encode("latin-1") if isinstance(value, str) else bytes(value)
-        conv = _convert_out(r)
-        return conv(raw) if conv else raw
-    if k == "record":
-        out = {}
-        for f in r.fields:
-            if f.name in value:
-                out[f.name] = _default_value(f.schema, value[f.name])
-            elif f.has_default:
-                out[f.name] = _default_value(f.schema, f.default)
-            else:
-                raise AvroResolutionError(f"default for {r.fullname} lacks field {f.name}")
-        return out
-    if k == "array":
-        return [_default_value(r.items, v) for v in value]
-    if k == "map":
-        return {key: _default_value(r.values, v) for key, v in value.items()}
-    if k in ("float", "double"):
+    if r.kind in ("bytes", "fixed"):
+        raw = value.encode("latin-1")
+        return Decimal(int.from_bytes(raw, "big", signed=True)).scaleb(-decimal_params(r)[1]) if is_decimal(r) else raw
+    if r.kind == "record":
+        given = lambda f: value.get(f.name, f.default)
+        lacking = [f.name for f in r.fields if f.name not in value and not f.has_default]
+        if lacking:
+            raise AvroResolutionError(f"default for {r.fullname} lacks field {lacking[0]}")
+        return {f.name: default_value(f.schema, given(f)) for f in r.fields}
+    if r.kind == "array":
+        return [default_value(r.items, v) for v in value]
+    if r.kind == "map":
+        return [(k, default_value(r.values, v)) for k, v in value.items()]
+    if r.kind in ("float", "double"):
         return float(value)
-    conv = _convert_out(r)
-    return conv(value) if conv else value
-
-
-def _resolve(w: Schema, r: Schema, memo: dict | None = None) -> Reader:
-    """Reader for data written with ``w`` producing values shaped by ``r``."""
-    memo = {} if memo is None else memo
-    key = (id(w), id(r))
-    if key in memo:
-        return memo[key]
-    cell: list[Reader] = []
-
-    def deferred(b, p, n):
-        return cell[0](b, p, n)
-
-    memo[key] = deferred
-    fn = _build(w, r, memo)
-    cell.append(fn)
-    memo[key] = fn
-    return fn
-
-
-def _build(w: Schema, r: Schema, memo: dict) -> Reader:
-    if w.kind == "union":
-        branch_readers: list[Reader | str] = []
-        for wb in w.branches:
-            try:
-                branch_readers.append(_resolve(wb, r, memo))
-            except AvroResolutionError as e:
-                branch_readers.append(str(e))
-        count = len(branch_readers)
-
-        def read_writer_union(b, p, n):
-            idx, p = _read_long(b, p, n)
-            if idx < 0 or idx >= count:
-                raise AvroReadError(f"union index {idx} out of range")
-            rd = branch_readers[idx]
-            if isinstance(rd, str):
-                raise AvroReadError(f"union branch {idx} cannot be read: {rd}")
-            return rd(b, p, n)
-
-        return read_writer_union
-
-    if r.kind == "union":
-        chosen = None
-        for i, rb in enumerate(r.branches):
-            if rb.kind == w.kind and _matches(w, rb):
-                chosen = (i, rb)
-                break
-        if chosen is None:
-            for i, rb in enumerate(r.branches):
-                if _matches(w, rb):
-                    chosen = (i, rb)
-                    break
-        if chosen is None:
-            raise AvroResolutionError(f"no branch of the reader union matches {_branch_key(w)}")
-        i, rb = chosen
-        inner = _resolve(w, rb, memo)
-        non_null = [b for b in r.branches if b.kind != "null"]
-        st = spark_type(r) if len(non_null) > 1 else None
-        if isinstance(st, T.StructType):
-            member = f"member{non_null.index(rb)}" if rb.kind != "null" else None
-            names = [f.name for f in st.fields]
-
-            def read_as_member(b, p, n):
-                v, p = inner(b, p, n)
-                if member is None:
-                    return None, p
-                out = dict.fromkeys(names)
-                out[member] = v
-                return out, p
-
-            return read_as_member
-        if isinstance(st, (T.LongType, T.DoubleType)) and len(non_null) > 1:
-            widen = float if isinstance(st, T.DoubleType) else int
-
-            def read_widened(b, p, n):
-                v, p = inner(b, p, n)
-                return (None if v is None else widen(v)), p
-
-            return read_widened
-        return inner
-
-    wk, rk = w.kind, r.kind
-    if wk != rk and (wk, rk) not in _PROMOTIONS:
-        raise AvroResolutionError(f"cannot read {wk} as {rk}")
-
-    if wk == "null":
-        return lambda b, p, n: (None, p)
-    if wk == "boolean":
-
-        def read_boolean(b, p, n):
-            if p >= n:
-                raise AvroReadError("bytes ran out in a boolean")
-            return b[p] == 1, p + 1
-
-        return read_boolean
-    if wk == "int":
-        if rk in ("float", "double"):
-            return lambda b, p, n: (lambda v: (float(v[0]), v[1]))(_read_int(b, p, n))
-        return _read_int
-    if wk == "long":
-        if rk in ("float", "double"):
-            return lambda b, p, n: (lambda v: (float(v[0]), v[1]))(_read_long(b, p, n))
-        conv = _convert_out(r) if r.logical == w.logical else None
-        if r.logical in ("timestamp-micros", "local-timestamp-micros") and w.logical in (
-            "timestamp-millis",
-            "local-timestamp-millis",
-        ):
-            conv = _convert_out(w)
-        if conv is None and r.logical in ("timestamp-millis", "local-timestamp-millis") and w.logical is None:
-            conv = _convert_out(r)
-        if conv is None:
-            return _read_long
-
-        def read_converted_long(b, p, n):
-            v, p = _read_long(b, p, n)
-            return conv(v), p
-
-        return read_converted_long
-    if wk == "float":
-
-        def read_float(b, p, n):
-            if p + 4 > n:
-                raise AvroReadError("bytes ran out in a float")
-            return struct.unpack_from("<f", b, p)[0], p + 4
-
-        return read_float
-    if wk == "double":
-
-        def read_double(b, p, n):
-            if p + 8 > n:
-                raise AvroReadError("bytes ran out in a double")
-            return struct.unpack_from("<d", b, p)[0], p + 8
-
-        return read_double
-    if wk in ("bytes", "string"):
-        as_text = rk == "string"
-        conv = _convert_out(r) if rk == "bytes" else None
-
-        def read_bytes(b, p, n):
-            size, p = _read_length(b, p, n)
-            raw = b[p : p + size]
-            if as_text:
-                return raw.decode("utf-8", "replace"), p + size
-            return (conv(raw) if conv else raw), p + size
-
-        return read_bytes
-    if wk == "fixed":
-        if not _names_match(w, r) or w.size != r.size:
-            raise AvroResolutionError(f"fixed {w.fullname} does not match {r.fullname}")
-        size = w.size
-        conv = _convert_out(r)
-
-        def read_fixed(b, p, n):
-            if p + size > n:
-                raise AvroReadError("bytes ran out in a fixed")
-            raw = b[p : p + size]
-            return (conv(raw) if conv else raw), p + size
-
-        return read_fixed
-    if wk == "enum":
-        if not _names_match(w, r):
-            raise AvroResolutionError(f"enum {w.fullname} does not match {r.fullname}")
-        reader_symbols = set(r.symbols)
-        mapped: list[str | None] = []
-        for sym in w.symbols:
-            if sym in reader_symbols:
-                mapped.append(sym)
-            elif r.default is not None:
-                mapped.append(r.default)
-            else:
-                mapped.append(None)
-        count = len(mapped)
-
-        def read_enum(b, p, n):
-            idx, p = _read_int(b, p, n)
-            if idx < 0 or idx >= count:
-                raise AvroReadError(f"enum index {idx} out of range")
-            sym = mapped[idx]
-            if sym is None:
-                raise AvroReadError(f"enum symbol {w.symbols[idx]} is unknown to the reader")
-            return sym, p
-
-        return read_enum
-    if wk == "array":
-        item = _resolve(w.items, r.items, memo)
-        min_item = _min_size(w.items)
-
-        def read_array(b, p, n):
-            out = []
-            while True:
-                count, p = _read_long(b, p, n)
-                if count == 0:
-                    return out, p
-                if count < 0:
-                    count = -count
-                    _, p = _read_long(b, p, n)
-                _check_count(count, min_item, n - p, len(out))
-                for _ in range(count):
-                    v, p = item(b, p, n)
-                    out.append(v)
-
-        return read_array
-    if wk == "map":
-        value = _resolve(w.values, r.values, memo)
-        min_entry = 1 + _min_size(w.values)
-
-        def read_map(b, p, n):
-            out = {}
-            seen = 0
-            while True:
-                count, p = _read_long(b, p, n)
-                if count == 0:
-                    return out, p
-                if count < 0:
-                    count = -count
-                    _, p = _read_long(b, p, n)
-                _check_count(count, min_entry, n - p, seen)
-                seen += count
-                for _ in range(count):
-                    size, p = _read_length(b, p, n)
-                    k = b[p : p + size].decode("utf-8", "replace")
-                    p += size
-                    v, p = value(b, p, n)
-                    out[k] = v
-
-        return read_map
-    if wk == "record":
-        if not _names_match(w, r):
-            raise AvroResolutionError(f"record {w.fullname} does not match {r.fullname}")
-        return _record_reader(w, r, memo)
-    raise AvroResolutionError(f"cannot read {wk}")
-
-
-def _check_count(count: int, min_item: int, remaining: int, already: int) -> None:
-    if min_item > 0:
-        if count * min_item > remaining:
-            raise AvroReadError("element count larger than the bytes that remain")
-    elif count + already > MAX_ZERO_SIZE_ITEMS:
-        raise AvroReadError("too many elements")
-
-
-def _record_reader(w: Record, r: Record, memo: dict) -> Reader:
-    by_name = {f.name: f for f in r.fields}
-    by_alias = {a: f for f in r.fields for a in f.aliases}
-    steps: list[tuple[str | None, Reader]] = []
-    filled = set()
-    for wf in w.fields:
-        rf = by_name.get(wf.name) or by_alias.get(wf.name)
-        if rf is None:
-            steps.append((None, _plain_reader_memo(wf.schema, memo)))
-        else:
-            steps.append((rf.name, _resolve(wf.schema, rf.schema, memo)))
-            filled.add(rf.name)
-    defaults = {}
-    for rf in r.fields:
-        if rf.name not in filled:
-            if not rf.has_default:
-                raise AvroResolutionError(f"reader field {rf.name} is missing from the writer and has no default")
-            defaults[rf.name] = _default_value(rf.schema, rf.default)
-    order = [f.name for f in r.fields]
-    mutable_defaults = {k for k, v in defaults.items() if isinstance(v, (dict, list))}
-    if GENERATE_RECORD_READERS:
-        fast = _generated_record_reader(w, r, steps, by_name, by_alias, defaults, order, mutable_defaults)
-        if fast is not None:
-            return fast
-
-    def read_record(b, p, n):
-        out = dict.fromkeys(order)
-        for name, rd in steps:
-            v, p = rd(b, p, n)
-            if name is not None:
-                out[name] = v
-        for k, v in defaults.items():
-            out[k] = _copy(v) if k in mutable_defaults else v
-        return out, p
-
-    return read_record
-
-
-# Inline readers for primitive fields, used by the generated record readers. Each is a
-# block of Python that reads one value at position ``p`` of ``b`` (length ``n``) into ``v``.
-_VARINT = (
-    "v = 0; shift = 0\n"
-    "while True:\n"
-    "    if p >= n: raise ReadError('bytes ran out in a {kind}')\n"
-    "    c = b[p]; p += 1\n"
-    "    v |= (c & 127) << shift\n"
-    "    if c < 128: break\n"
-    "    shift += 7\n"
-    "    if shift >= {limit}: raise ReadError('varint longer than {nbytes} bytes')\n"
-    "v &= {mask}\n"
-    "v = (v >> 1) ^ -(v & 1)\n"
-)
-
-_INLINE = {
-    "long": _VARINT.format(kind="long", limit=70, nbytes=10, mask=0xFFFFFFFFFFFFFFFF),
-    "int": _VARINT.format(kind="int", limit=35, nbytes=5, mask=0xFFFFFFFF),
-    "double": (
-        "if p + 8 > n: raise ReadError('bytes ran out in a double')\n"
-        "v = unpack_double(b, p)[0]; p += 8\n"
-    ),
-    "float": (
-        "if p + 4 > n: raise ReadError('bytes ran out in a float')\n"
-        "v = unpack_float(b, p)[0]; p += 4\n"
-    ),
-    "boolean": (
-        "if p >= n: raise ReadError('bytes ran out in a boolean')\n"
-        "v = b[p] == 1; p += 1\n"
-    ),
-    "string": (
-        "size, p = read_length(b, p, n)\n"
-        "v = b[p:p + size].decode('utf-8', 'replace'); p += size\n"
-    ),
-    "bytes": (
-        "size, p = read_length(b, p, n)\n"
-        "v = b[p:p + size]; p += size\n"
-    ),
-}
-
-
-def _inline_block(w: Schema, r: Schema | None) -> str | None:
-    """Inline code reading a ``w`` value as ``r`` (None: skipped), or None when not simple."""
-    if w.kind not in _INLINE or w.kind == "bytes" and _is_decimal(w):
-        return None
-    if r is None:
-        return _INLINE[w.kind]
-    if r.kind == "union" or (r.kind == "bytes" and _is_decimal(r)):
-        return None
-    code = _INLINE[w.kind]
-    if w.kind == r.kind:
-        if w.kind == "long":
-            if w.logical in ("timestamp-millis", "local-timestamp-millis") or (
-                w.logical is None and r.logical in ("timestamp-millis", "local-timestamp-millis")
-            ):
-                code += "v = v * 1000\n"
-            elif r.logical != w.logical and not (w.logical is None and r.logical is None):
-                if not (w.logical in ("timestamp-micros", "local-timestamp-micros") and r.logical in (
-                        "timestamp-millis", "local-timestamp-millis", "timestamp-micros", "local-timestamp-micros")):
-                    return None
-        return code
-    if (w.kind, r.kind) in (("int", "long"),):
-        return code
-    if (w.kind, r.kind) in (("int", "float"), ("int", "double"), ("long", "float"), ("long", "double"), ("float", "double")):
-        return code + "v = float(v)\n"
-    if (w.kind, r.kind) == ("string", "bytes"):
-        return _INLINE["bytes"]
-    if (w.kind, r.kind) == ("bytes", "string"):
-        return _INLINE["string"]
-    return None
-
-
-def _generated_record_reader(w, r, steps, by_name, by_alias, defaults, order, mutable_defaults) -> Reader | None:
-    """One generated function reading a whole record; primitive fields are read inline.
-
-    Other fields call their already-resolved readers. Returns None if generation fails,
-    and the caller keeps the closure-based reader.
-    """
-    try:
-        env = {
-            "ReadError": AvroReadError, "read_long": _read_long, "read_int": _read_int,
-            "read_length": _read_length, "unpack_double": struct.Struct("<d").unpack_from,
-            "unpack_float": struct.Struct("<f").unpack_from, "copy": _copy,
-        }
-        lines = ["def read_record(b, p, n):"]
-        out_names = {}
-        for k, (wf, (name, rd)) in enumerate(zip(w.fields, steps)):
-            rf = by_name.get(wf.name) or by_alias.get(wf.name)
-            block = _inline_block(wf.schema, rf.schema if rf is not None else None)
-            if block is None:
-                env[f"R{k}"] = rd
-                block = f"v, p = R{k}(b, p, n)\n"
-            lines.extend("    " + line for line in block.rstrip("\n").split("\n"))
-            if name is not None:
-                lines.append(f"    f{k} = v")
-                out_names[name] = f"f{k}"
-        for j, (key, value) in enumerate(defaults.items()):
-            env[f"D{j}"] = value
-            out_names[key] = f"copy(D{j})" if key in mutable_defaults else f"D{j}"
-        items = ", ".join(f"{name!r}: {out_names[name]}" for name in order)
-        lines.append(f"    return {{{items}}}, p")
-        exec("\n".join(lines), env)
-        return env["read_record"]
-    except Exception:
-        return None
-
-
-def _plain_reader_memo(s: Schema, memo: dict) -> Reader:
-    return _resolve(s, s, memo)
-
-
-def _copy(v):
-    if isinstance(v, dict):
-        return {k: _copy(x) for k, x in v.items()}
-    if isinstance(v, list):
-        return [_copy(x) for x in v]
-    return v
-
-
-def compile_reader(writer: Schema | str, reader: Schema | str | None = None) -> Callable[[bytes], Any]:
-    """Return ``read(body) -> value`` for one datum written with ``writer``.
-
-    Bytes after the datum are ignored. Raises :class:`AvroReadError` when the datum is
-    truncated or holds an impossible value, :class:`AvroResolutionError` (at compile
-    time) when the schemas are incompatible.
-    """
-    w = parse_schema(writer) if isinstance(writer, str) else writer
-    r = w if reader is None else (parse_schema(reader) if isinstance(reader, str) else reader)
-    spark_type(r)
-    fn = _resolve(w, r)
-
-    def read(body: bytes) -> Any:
-        return fn(body, 0, len(body))[0]
-
-    return read
+    return value * 1000 if (r.logical or "").endswith("-millis") and r.kind == "long" else value
 
 
 # ----------------------------------------------------------------- compatibility
@@ -891,7 +378,7 @@ def _compatible(w: Schema, r: Schema, seen: set) -> None:
         return
     if r.kind == "union":
         for rb in r.branches:
-            if _matches(w, rb):
+            if matches(w, rb):
                 try:
                     _compatible(w, rb, set(seen))
                     return

@@ -22,13 +22,16 @@ from __future__ import annotations
 
 from typing import Any, Callable, Mapping
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from queuetables.functions import avro as A
 from queuetables.functions.arrow import arrow_type, values_to_arrow
+from queuetables.functions.avro_columns import column_reader, gathered
 
 NULL_BODY = "null_body"
 EMPTY_BODY = "empty_body"
@@ -132,6 +135,19 @@ def strip_magic_byte(df: DataFrame, magic: int = MAGIC_ZERO, body: str = "body")
 # ------------------------------------------------------------------ Avro decoders
 
 
+def _read_tagged(readers: Mapping[Any, Callable], tags: pa.Array, payloads: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Read each payload with the reader of its tag, all payloads of a tag at once."""
+    if len(readers) == 1 and None in readers:
+        return readers[None](payloads)
+    tags, found = tags.to_numpy(zero_copy_only=False), []
+    for tag, read in readers.items():
+        where = np.flatnonzero(tags == tag)
+        if len(where) or not found:
+            found.append((where, *read(payloads.take(pa.array(where)))))
+    kind = found[0][1].type
+    return gathered(len(tags), [f[:2] for f in found], kind), gathered(len(tags), [f[::2] for f in found], pa.string())
+
+
 def _avro_udf(writers: Mapping[Any, str], reader: str) -> tuple[Callable[..., Column], T.DataType]:
     """Arrow UDF ``(tag, payload) -> struct<value, error>`` for a set of writer schemas.
 
@@ -148,35 +164,11 @@ def _avro_udf(writers: Mapping[Any, str], reader: str) -> tuple[Callable[..., Co
     result_type = T.StructType(
         [T.StructField("value", value_type, True), T.StructField("error", T.StringType(), True)]
     )
-    value_arrow = arrow_type(value_type)
-    writer_items = tuple(writers.items())
+    writer_items = dict(writers)
 
     def decode_batch(tags: pa.Array, payloads: pa.Array) -> pa.Array:
-        readers = {tag: A.compile_reader(w, reader) for tag, w in writer_items}
-        values: list = []
-        errors: list = []
-        for tag, payload in zip(tags.to_pylist(), payloads.to_pylist()):
-            if payload is None:
-                values.append(None)
-                errors.append(None)
-                continue
-            read = readers.get(tag)
-            if read is None:
-                values.append(None)
-                errors.append(f"no schema for tag {tag}")
-                continue
-            try:
-                values.append(read(payload))
-                errors.append(None)
-            except Exception as e:
-                values.append(None)
-                errors.append(f"{type(e).__name__}: {e}")
-        value_array, bad = values_to_arrow(values, value_arrow)
-        for i in bad:
-            errors[i] = "value out of range for its Spark type"
-        return pa.StructArray.from_arrays(
-            [value_array, pa.array(errors, type=pa.string())], names=["value", "error"]
-        )
+        values, errors = _read_tagged({t: column_reader(w, reader) for t, w in writer_items.items()}, tags, payloads)
+        return pa.StructArray.from_arrays([values, errors], names=["value", "error"])
 
     fn = F.arrow_udf(decode_batch, result_type).asNondeterministic()
     return fn, value_type
@@ -382,36 +374,36 @@ def check_by_queue(df: DataFrame, specs: Mapping[str, tuple], queue: str = "queu
             if not ok:
                 raise A.AvroResolutionError(f"queue {name}: a writer schema cannot be read with the reader: {why}")
 
-    frame_kind = {n: readers[n][0] == "avro" and specs[n][0] in ("framed_avro", "versioned_avro") for n in readers}
+    framed = q.isin([n for n in readers if specs[n][0] in ("framed_avro", "versioned_avro")])
+    payload = F.when(framed, after_first_byte(b)).otherwise(b)
     items = tuple(readers.items())
 
-    def check_batch(queues: pa.Array, tags: pa.Array, bodies: pa.Array) -> pa.Array:
-        compiled = {}
-        for name, spec in items:
-            if spec[0] == "custom":
-                compiled[name] = {None: spec[1]}
-            else:
-                compiled[name] = {t: A.compile_reader(w, spec[2]) for t, w in spec[1].items()}
+    def check_custom(decoder: Callable, payloads: pa.Array) -> list:
         errors = []
-        for name, t, raw in zip(queues.to_pylist(), tags.to_pylist(), bodies.to_pylist()):
-            if raw is None or name not in compiled:
-                errors.append(None)
-                continue
-            fns = compiled[name]
-            payload = raw[1:] if frame_kind[name] else raw
-            fn = fns.get(t if None not in fns else None)
-            if fn is None:
-                errors.append(f"no schema for tag {t}")
-                continue
+        for payload in payloads.to_pylist():
             try:
-                fn(payload)
+                decoder(payload)
                 errors.append(None)
             except Exception as e:
-                errors.append(f"{type(e).__name__}: {e}" if python_kind[name] == MALFORMED else (str(e) or type(e).__name__))
-        return pa.array(errors, type=pa.string())
+                errors.append(str(e) or type(e).__name__)
+        return errors
+
+    def check_batch(queues: pa.Array, tags: pa.Array, payloads: pa.Array) -> pa.Array:
+        found = []
+        for name, spec in items:
+            where = pc.indices_nonzero(pc.and_(pc.equal(queues, name), payloads.is_valid()))
+            held = payloads.take(where)
+            if not len(held):
+                continue
+            if spec[0] == "custom":
+                errors = pa.array(check_custom(spec[1], held), pa.string())
+            else:
+                errors = _read_tagged({t: column_reader(w, spec[2]) for t, w in spec[1].items()}, tags.take(where), held)[1]
+            found.append((where.to_numpy(), errors))
+        return gathered(len(queues), found, pa.string())
 
     check = F.arrow_udf(check_batch, T.StringType()).asNondeterministic()
-    out = df.withColumn("_check", check(q, tag, F.when(pre_code.isNull() & python_rows, b)))
+    out = df.withColumn("_check", check(q, tag, F.when(pre_code.isNull() & python_rows, payload)))
     err = F.col("_check")
     kind = None
     for name, k in python_kind.items():

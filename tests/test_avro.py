@@ -1,15 +1,17 @@
 """Avro schemas, binary reading and schema resolution."""
 
+import datetime as dt
+import decimal
 import math
 import struct
 
-import duckdb
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from table_checks import data_dir
 from queuetables.functions import avro as A
+from queuetables.functions.avro_columns import column_reader
 
 V1 = (
     '{"type": "record", "name": "Event", "fields": [{"name": "event_id", "type": "long"},'
@@ -34,40 +36,61 @@ NESTED = """{"type": "record", "name": "Nested", "fields": [
 EVENT = {"event_id": 1, "user_id": 46, "event_type": "click", "value": 1.5}
 
 
+class ReadError(ValueError):
+    pass
+
+
+def reader_of(writer, reader=None):
+    """Reads one body, between others, and raises if it can't be read."""
+    read = column_reader(writer, reader)
+
+    def one(body):
+        values, errors = read(pa.array([None, b"", body, b"\xff", body], pa.binary()))
+        assert errors[0].as_py() is None and values[0].as_py() is None
+        assert values[2].as_py() == values[4].as_py() or values[2].as_py() != values[2].as_py()
+        assert errors[2] == errors[4] or errors[2].as_py() is None
+        if errors[2].as_py():
+            assert values[2].as_py() is None
+            raise ReadError(errors[2].as_py())
+        return values[2].as_py()
+
+    return one
+
+
 def h(x):
     return bytes.fromhex(x)
 
 
 def test_golden_v1():
-    assert A.compile_reader(V1)(h("025C0A636C69636B000000000000F83F")) == EVENT
+    assert reader_of(V1)(h("025C0A636C69636B000000000000F83F")) == EVENT
 
 
 def test_golden_v2_with_values_and_nulls():
-    r = A.compile_reader(V2)
+    r = reader_of(V2)
     full = r(h("025C0A636C69636B000000000000F83F0280808982E2F5860602127B226B223A2038397D"))
-    assert full == {**EVENT, "ts": 1704067200000000, "props": '{"k": 89}'}
+    assert full == {**EVENT, "ts": dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), "props": '{"k": 89}'}
     assert r(h("025C0A636C69636B000000000000F83F0000")) == {**EVENT, "ts": None, "props": None}
 
 
 def test_v1_read_as_v2_takes_defaults():
-    assert A.compile_reader(V1, V2)(h("025C0A636C69636B000000000000F83F")) == {**EVENT, "ts": None, "props": None}
+    assert reader_of(V1, V2)(h("025C0A636C69636B000000000000F83F")) == {**EVENT, "ts": None, "props": None}
 
 
 def test_trailing_bytes_ignored():
-    assert A.compile_reader(V1)(h("025C0A636C69636B000000000000F83FFFFF")) == EVENT
+    assert reader_of(V1)(h("025C0A636C69636B000000000000F83FFFFF")) == EVENT
 
 
 @pytest.mark.parametrize("hexbody", ["025C0A636C69636B000000000000F8", "01025C0A636C69636B000000000000F83F", "", "02"])
 def test_truncated_or_shifted_is_an_error(hexbody):
-    with pytest.raises(A.AvroReadError):
-        A.compile_reader(V1)(h(hexbody))
+    with pytest.raises(ReadError):
+        reader_of(V1)(h(hexbody))
 
 
 def test_nested_types():
-    v = A.compile_reader(NESTED)(h("01050000003F02FF0261620402040002026B02760002027A04C3A9"))
+    v = reader_of(NESTED)(h("01050000003F02FF0261620402040002026B02760002027A04C3A9"))
     assert v == {
         "ok": True, "n": -3, "f": 0.5, "raw": b"\xff", "kind": "B", "id": b"ab", "xs": [1, 2],
-        "m": {"k": "v"}, "u": {"member0": None, "member1": "z"}, "child": {"s": "é"},
+        "m": [("k", "v")], "u": {"member0": None, "member1": "z"}, "child": {"s": "é"},
     }
     t = A.spark_type(A.parse_schema(NESTED)).simpleString()
     assert t == (
@@ -77,28 +100,28 @@ def test_nested_types():
 
 
 def test_negative_block_count():
-    assert A.compile_reader('{"type": "array", "items": "long"}')(h("0304020400")) == [1, 2]
+    assert reader_of('{"type": "array", "items": "long"}')(h("0304020400")) == [1, 2]
 
 
 def test_long_edges():
-    r = A.compile_reader('"long"')
+    r = reader_of('"long"')
     assert [r(h(x)) for x in ["00", "01", "02", "7E", "8001", "8101"]] == [0, -1, 1, 63, 64, -65]
     assert r(h("FEFFFFFFFFFFFFFFFF01")) == 2**63 - 1
     assert r(h("FFFFFFFFFFFFFFFFFF01")) == -(2**63)
 
 
 def test_bad_union_and_enum_index():
-    with pytest.raises(A.AvroReadError):
-        A.compile_reader('["null", "string"]')(h("04"))
-    with pytest.raises(A.AvroReadError):
-        A.compile_reader('{"type": "enum", "name": "E", "symbols": ["A"]}')(h("02"))
+    with pytest.raises(ReadError):
+        reader_of('["null", "string"]')(h("04"))
+    with pytest.raises(ReadError):
+        reader_of('{"type": "enum", "name": "E", "symbols": ["A"]}')(h("02"))
 
 
 def test_negative_length_and_huge_count():
-    with pytest.raises(A.AvroReadError):
-        A.compile_reader('"string"')(h("01"))
-    with pytest.raises(A.AvroReadError):
-        A.compile_reader('{"type": "array", "items": "long"}')(h("FEFFFFFF0F"))
+    with pytest.raises(ReadError):
+        reader_of('"string"')(h("01"))
+    with pytest.raises(ReadError):
+        reader_of('{"type": "array", "items": "long"}')(h("FEFFFFFF0F"))
 
 
 def test_resolution_alias_promotion_defaults():
@@ -113,8 +136,8 @@ def test_resolution_alias_promotion_defaults():
         '{"name": "tags", "type": {"type": "map", "values": "string"}, "default": {}}]}'
     )
     body = bytes([0x0E]) + struct.pack("<f", 0.1) + bytes([0x02]) + b"x"
-    v = A.compile_reader(writer, reader)(body)
-    assert v == {"device_id": 7, "value": struct.unpack("<f", struct.pack("<f", 0.1))[0], "quality": "GOOD", "tags": {}}
+    v = reader_of(writer, reader)(body)
+    assert v == {"device_id": 7, "value": struct.unpack("<f", struct.pack("<f", 0.1))[0], "quality": "GOOD", "tags": []}
     assert A.check_compatible(writer, reader) == (True, "")
 
 
@@ -156,7 +179,7 @@ def _jvm_encode(spark, schema_json, record):
 )
 def test_matches_the_jvm_avro_writer(spark, event_id, user_id, event_type, value):
     body = _jvm_encode(spark, V1, {"event_id": event_id, "user_id": user_id, "event_type": event_type, "value": value})
-    got = A.compile_reader(V1)(body)
+    got = reader_of(V1)(body)
     assert got["event_id"] == event_id and got["user_id"] == user_id and got["event_type"] == event_type
     assert got["value"] == value or (math.isnan(got["value"]) and math.isnan(value))
 
@@ -164,49 +187,41 @@ def test_matches_the_jvm_avro_writer(spark, event_id, user_id, event_type, value
 @settings(max_examples=200, deadline=None)
 @given(st.binary(max_size=64))
 def test_arbitrary_bytes_never_raise_anything_else(body):
-    r = A.compile_reader(NESTED)
+    r = reader_of(NESTED)
     try:
         r(body)
-    except A.AvroReadError:
+    except ReadError:
         pass
 
 
-@pytest.mark.parametrize("queue,subject,framing", [
-    ("telemetry.readings", "Reading", "tag"), ("orders.events", "OrderEvent", "frame"),
-    ("billing.events", "BillingEvent", "frame"), ("web.sessions", "PageView", "none"),
-])
-def test_generated_readers_equal_closure_readers(queue, subject, framing, monkeypatch):
-    root = data_dir("sf0.01")
-    con = duckdb.connect()
-    bodies = [bytes(b) for (b,) in con.execute(
-        f"SELECT body FROM read_parquet('{root}/deliveries.parquet') WHERE queue = '{queue}' AND octet_length(body) > 0"
-    ).fetchall()]
-    schemas = con.execute(
-        f"SELECT version_tag, schema_json, is_reader FROM read_parquet('{root}/avro_schemas.parquet') WHERE subject = '{subject}'"
-    ).fetchall()
-    reader = next(js for _, js, is_reader in schemas if is_reader)
-
-    def outcomes(generate):
-        monkeypatch.setattr(A, "GENERATE_RECORD_READERS", generate)
-        readers = {t: A.compile_reader(js, reader) for t, js, _ in schemas}
-        only = next(iter(readers.values()))
-        out = []
-        for b in bodies:
-            if framing == "tag":
-                rd, payload = readers.get(b[0]), b[1:]
-            elif framing == "frame":
-                rd, payload = only, b[1:]
-            else:
-                rd, payload = only, b
-            if rd is None:
-                out.append(("no schema", None))
-                continue
-            try:
-                out.append(("ok", rd(payload)))
-            except A.AvroReadError as e:
-                out.append(("error", str(e)))
-        return out
-
-    fast, slow = outcomes(True), outcomes(False)
-    assert repr(fast) == repr(slow)
-    assert sum(1 for kind, _ in fast if kind == "ok") > 0.9 * len(bodies)
+def test_decimals_of_any_length():
+    read = reader_of('{"type": "bytes", "logicalType": "decimal", "precision": 20, "scale": 2}')
+    value = lambda n, size: bytes([2 * size]) + n.to_bytes(size, "big", signed=True)
+    for n in (0, 1, -1, 127, -128, 10**18, -(10**18), 10**20 - 1, 1 - 10**20):
+        for size in (9, 12, 16, 20):
+            assert read(value(n, size)) == decimal.Decimal(n).scaleb(-2)
+    assert read(b"\x00") == 0 and read(b"\x02\x80") == decimal.Decimal("-1.28")
+    with pytest.raises(ReadError):
+        read(value(10**20, 12))
+
+
+def test_times_beyond_the_range_of_a_timestamp_are_errors():
+    read = reader_of('{"type": "long", "logicalType": "timestamp-millis"}')
+    assert read(h("00")) == dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    for body in ("FEFFFFFFFFFFFFFFFF01", "FFFFFFFFFFFFFFFFFF01"):
+        with pytest.raises(ReadError):
+            read(h(body))
+
+
+def test_repeated_keys_blocks_and_items_without_bytes():
+    assert reader_of('{"type": "map", "values": "long"}')(h("04" "0261" "02" "0262" "04" "02" "0261" "06" "00")) == [("b", 2), ("a", 3)]
+    assert reader_of('{"type": "array", "items": "null"}')(h("0A00")) == [None] * 5
+    nested = '{"type": "array", "items": {"type": "array", "items": "int"}}'
+    assert reader_of(nested)(h("04" "0202" "00" "00" "02" "040406" "00" "00")) == [[1], [], [2, 3]]
+
+
+def test_skipped_fields_may_hold_their_own_type():
+    node = '{"type": "record", "name": "Node", "fields": [{"name": "next", "type": ["null", "Node"]}]}'
+    writer = '{"type": "record", "name": "R", "fields": [{"name": "gone", "type": %s}, {"name": "n", "type": "int"}]}' % node
+    reader = '{"type": "record", "name": "R", "fields": [{"name": "n", "type": "long"}]}'
+    assert reader_of(writer, reader)(h("020200" "0E")) == {"n": 7}

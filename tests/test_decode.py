@@ -184,3 +184,16 @@ def test_arbitrary_bodies_never_fail_a_job(spark, bodies):
         r = [x["id"] for x in records.collect()]
         q = [x["id"] for x in quarantine.collect()]
         assert sorted(r + q) == list(range(len(bodies)))
+
+
+def test_quarantine_agrees_with_the_decoder(spark):
+    times = '{"type": "record", "name": "T", "fields": [{"name": "ts", "type": {"type": "long", "logicalType": "timestamp-millis"}}]}'
+    # a plain time, one too large for a timestamp, a cut number, and nothing
+    bodies = [b"\x02", bytes.fromhex("FEFFFFFFFFFFFFFFFF01"), b"\x80", b"", None]
+    df = frame(spark, bodies).withColumn("queue", F.lit("q"))
+    decoded = by_id(D.decode_avro(df, times), "error_code", "error_message")
+    assert [decoded[k][0] for k in range(5)] == [None, "malformed", "malformed", "empty_body", "null_body"]
+    assert by_id(D.check_by_queue(df, {"q": ("avro", times, times)}), "error_code", "error_message") == decoded
+    versioned = df.withColumn("body", F.concat(F.unhex(F.lit("07")), "body"))
+    decoded = by_id(D.decode_versioned_avro(versioned, {7: times, 8: times}, times), "error_code", "error_message")
+    assert by_id(D.check_by_queue(versioned, {"q": ("versioned_avro", {7: times, 8: times}, times)}), "error_code", "error_message") == decoded
