@@ -4,7 +4,8 @@ Patterns propose spans. Three labelers then vote on each span for itself: a stri
 gazetteer of known prefixes and endings, and the words before it. Expectation-maximisation over
 the counts of vote combinations estimates how reliable each labeler is, and with that, how
 likely each combination is personal data. A logistic classifier fitted to these likelihoods
-decides. Valid e-mail and IP addresses, card and phone numbers always count.
+decides. Valid e-mail and IP addresses, card and phone numbers always count; numbers that fail their
+check never do, whatever stands around them.
 """
 
 from __future__ import annotations
@@ -46,6 +47,9 @@ CUES = {
     "phone": r"(?i)(phone|tel|mobile|call|fax)\W*$",
     "secret": r"(?i)(password|passwd|pwd|secret|token|key)\W*$",
 }
+# Access keys that are known by their form alone, and hexadecimal strings.
+KEY = r"^(A[KS]IA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{20,}|xox[abp]-[0-9A-Za-z-]{12,}|sk[-_][0-9A-Za-z_-]{16,}|[0-9a-f]{16,64})$"
+_MATCH = "struct<gap: string, value: string, base: boolean, votes: int>"
 _SPAN = "struct<start: int, order: int, end: int, base: boolean, votes: int>"
 
 
@@ -70,7 +74,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 def _votes(kind: str, value: Column, before: Column) -> Column:
     """The three votes as one number: 3 values each, 0 no, 1 yes, 2 none."""
-    strict = _valid(kind, value) if kind != "secret" else value.rlike(r"^(AKIA[0-9A-Z]{16}|[0-9a-f]{16,64})$")
+    strict = _valid(kind, value) if kind != "secret" else value.rlike(KEY)
     known = value.rlike(KNOWN[kind])
     if kind == "secret":  # an unknown prefix says nothing
         known = F.when(known, 1).otherwise(2)
@@ -78,39 +82,61 @@ def _votes(kind: str, value: Column, before: Column) -> Column:
     return strict.cast("int") + 3 * known.cast("int") + 9 * cue
 
 
-def _proposed(kind: str, text: Column) -> Column:
-    """Matches of one kind in ``text`` with their places in code points, and the votes on them."""
-    none = F.expr(f"cast(array() as array<{_SPAN}>)")
+def _matches(kind: str, text: Column) -> Column:
+    """Matches of one kind with the text before each, and the votes on them; last the text after all, without a value.
 
-    def placed(matches: Column) -> Column:
-        gaps = F.split(text, PATTERNS[kind], -1)
-        pairs = F.arrays_zip(gaps.alias("gap"), matches.alias("value"))
-        zero = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    Empty if the text has no match.
+    """
+    none = F.expr(f"cast(array() as array<{_MATCH}>)")
 
-        def add(state: Column, pair: Column) -> Column:
-            start = state["at"] + F.length(pair["gap"])
-            end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
-            span = F.struct(
-                start.alias("start"),
-                F.lit(KINDS.index(kind)).alias("order"),
-                end.alias("end"),
-                _valid(kind, pair["value"]).alias("base"),
-                _votes(kind, pair["value"], pair["gap"]).alias("votes"),
-            )
-            spans = F.when(pair["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span)))
-            return F.struct(end.alias("at"), spans.alias("spans"))
+    def judged(pair: Column) -> Column:
+        gap, value = pair["gap"], pair["value"]
+        return F.struct(gap.alias("gap"), value.alias("value"), _valid(kind, value).alias("base"), _votes(kind, value, gap).alias("votes"))
 
-        return F.aggregate(pairs, zero, add, lambda state: state["spans"])
+    def split(matches: Column) -> Column:
+        return F.transform(F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), matches.alias("value")), judged)
 
     matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
-    found = F.transform(F.array(matches), lambda m: F.when(F.size(m) > 0, placed(m)).otherwise(none))[0]
+    found = F.transform(F.array(matches), lambda m: F.when(F.size(m) > 0, split(m)).otherwise(none))[0]
     may = F.contains(text, F.lit(NEEDS[kind])) if kind in NEEDS else text.rlike("[0-9]")
     return F.when(may, found).otherwise(none)
 
 
+def _placed(kind: str, matches: Column) -> Column:
+    """Spans of the matches, with their places in code points.
+
+    An array can only grow by being copied. So the spans of short blocks of matches are placed from 0
+    first, and then moved as a block, which keeps the time for very many matches in bounds.
+    """
+    spans = lambda depth: F.expr(f"cast(array() as {'array<' * depth}{_SPAN}{'>' * depth})")
+    state = lambda at, found: F.struct(at.alias("at"), found.alias("spans"))
+
+    def add(s: Column, match: Column) -> Column:
+        start = s["at"] + F.length(match["gap"])
+        end = start + F.coalesce(F.length(match["value"]), F.lit(0))
+        span = F.struct(
+            start.alias("start"), F.lit(KINDS.index(kind)).alias("order"), end.alias("end"), match["base"].alias("base"), match["votes"].alias("votes")
+        )
+        return state(end, F.when(match["value"].isNull(), s["spans"]).otherwise(F.concat(s["spans"], F.array(span))))
+
+    def move(s: Column, block: Column) -> Column:
+        moved = lambda x: F.struct(
+            (x["start"] + s["at"]).alias("start"), x["order"].alias("order"), (x["end"] + s["at"]).alias("end"), x["base"].alias("base"), x["votes"].alias("votes")
+        )
+        return state(s["at"] + block["at"], F.concat(s["spans"], F.array(F.transform(block["spans"], moved))))
+
+    def in_blocks(m: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(m))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(m), size), lambda k: F.slice(m, k, size))
+        blocks = F.transform(blocks, lambda block: F.aggregate(block, state(F.lit(0), spans(1)), add))
+        return F.flatten(F.aggregate(blocks, state(F.lit(0), spans(2)), move, lambda s: s["spans"]))
+
+    return F.transform(F.array(matches), lambda m: F.when(F.size(m) > 0, in_blocks(m)).otherwise(spans(1)))[0]
+
+
 def proposed_spans(text: Column) -> Column:
     """All spans that may be personal data, by start, then kind."""
-    return F.array_sort(F.concat(*(_proposed(kind, text) for kind in KINDS)))
+    return F.array_sort(F.concat(*(_placed(kind, _matches(kind, text)) for kind in KINDS)))
 
 
 def _votes_of(code: int) -> list[int]:
@@ -146,19 +172,20 @@ def learn_spans(counts: dict[tuple[int, int], int], rounds: int = 50) -> set[tup
                 slope[f] += n / total * (likely[k] - p)
         for f, g in slope.items():
             weights[f] += 2 * g
-    return {k for k in counts if sum(weights[f] for f in features[k]) > 0 and _votes_of(k[1]).count(1) > 1}
+    failed = lambda kind, votes: votes[0] == 0 and KINDS[kind] != "secret"
+    likely_data = {k for k in counts if sum(weights[f] for f in features[k]) > 0}
+    return {k for k in likely_data if _votes_of(k[1]).count(1) > 1 and not failed(k[0], _votes_of(k[1]))}
 
 
-def accepted_spans(spans: Column, accepted: set[tuple[int, int]]) -> Column:
-    """Spans that count in any case, and those whose votes the classifier accepts."""
-    codes = F.array(*(F.lit(kind * 27 + votes) for kind, votes in sorted(accepted))).cast("array<int>")
-    return F.filter(spans, lambda s: s["base"] | F.array_contains(codes, s["order"] * 27 + s["votes"]))
+def _counts(kind: int | Column, span: Column, accepted: set[tuple[int, int]]) -> Column:
+    """Whether a span or match counts in any case, or has votes that the classifier accepts."""
+    codes = F.array(*(F.lit(k * 27 + votes) for k, votes in sorted(accepted))).cast("array<int>")
+    return span["base"] | F.array_contains(codes, kind * 27 + span["votes"])
 
 
-def count_votes(proposed: DataFrame) -> dict[tuple[int, int], int]:
-    """How often each kind got each combination of votes; at most 27 combinations a kind."""
-    votes = proposed.select(F.explode("spans").alias("s")).groupBy("s.order", "s.votes").count()
-    return {(r["order"], r["votes"]): r["count"] for r in votes.collect()}
+def count_votes(votes: DataFrame) -> dict[tuple[int, int], int]:
+    """How often each kind (``order``) got each combination of ``votes``; at most 27 combinations a kind."""
+    return {(r["order"], r["votes"]): r["count"] for r in votes.groupBy("order", "votes").count().collect()}
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -170,7 +197,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     proposed = stored(docs.select("doc_id", proposed_spans(text).alias("spans")), "proposed-spans")
-    accepted = accepted_spans(F.col("spans"), learn_spans(count_votes(proposed)))
+    learnt = learn_spans(count_votes(proposed.select(F.explode("spans").alias("s")).select("s.order", "s.votes")))
+    accepted = F.filter("spans", lambda s: _counts(s["order"], s, learnt))
     names = F.array(*map(F.lit, KINDS))
     named = lambda s: F.struct(F.get(names, s["order"]).alias("kind"), s["start"], s["end"], s["base"])
     return proposed.select("doc_id", F.transform(accepted, named).alias("spans"))
@@ -179,27 +207,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by its kind, as in ``<EMAIL>``.
 
-    Of overlapping spans, the first names the kind and all are removed. Texts without personal
-    data, null and empty ones stay as they are, and so do all other columns.
+    One kind is replaced after the other, secrets right after e-mail addresses; where spans overlap, the
+    earlier kind goes and what is left of the later one is judged anew. Texts without personal data, null and
+    empty ones stay as they are, and so do all other columns.
     """
-    text = F.col("text").cast("string")
-    spans = proposed_spans(F.coalesce(text, F.lit("")))
-    accepted = learn_spans(count_votes(docs.select(spans.alias("spans"))))
-    tags = F.array(*(F.lit(f"<{kind.upper()}>") for kind in KINDS))
-
-    def masked(spans: Column) -> Column:
-        zero = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-
-        def add(state: Column, s: Column) -> Column:
-            gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-            parts = F.when(s["start"] < state["at"], state["parts"]).otherwise(
-                F.concat(state["parts"], F.array(gap, F.get(tags, s["order"])))
-            )
-            return F.struct(F.greatest(state["at"], s["end"]).alias("at"), parts.alias("parts"))
-
-        def joined(state: Column) -> Column:
-            return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
-
-        return F.when(F.size(spans) > 0, F.aggregate(spans, zero, add, joined)).otherwise(text)
-
-    return docs.withColumn("text", F.transform(F.array(accepted_spans(spans, accepted)), masked)[0])
+    votes = lambda kind: F.transform(_matches(kind, F.col("text").cast("string")), lambda m: F.struct(F.lit(KINDS.index(kind)).alias("order"), m["votes"].alias("votes"), m["value"].isNotNull().alias("found")))
+    every = docs.select(F.explode(F.concat(*map(votes, KINDS))).alias("v")).where("v.found").select("v.order", "v.votes")
+    learnt = learn_spans(count_votes(every))
+    masked = docs.withColumn("text", F.col("text").cast("string"))
+    for kind in sorted(KINDS, key=["email", "secret"].__contains__, reverse=True):
+
+        def joined(matches: Column) -> Column:
+            value = lambda m: F.when(m["value"].isNull(), "").when(_counts(KINDS.index(kind), m, learnt), f"<{kind.upper()}>").otherwise(m["value"])
+            whole = F.array_join(F.transform(matches, lambda m: F.concat(m["gap"], value(m))), "")
+            return F.when(F.size(matches) > 0, whole).otherwise(F.col("text"))
+
+        masked = masked.withColumn("text", F.transform(F.array(_matches(kind, F.col("text"))), joined)[0])
+    return masked
