@@ -1,12 +1,12 @@
-"""Merging micro-batches into a keyed state table.
-
-Each micro-batch is reduced to one row per key, merged with the table's current
-snapshot by a full outer join on the key, and written as a new snapshot folder named
-after the micro-batch. The current snapshot is the newest folder that Spark finished
-writing (it holds ``_SUCCESS``), so a half-written snapshot is never read and nothing
-is overwritten. The merge functions used here are idempotent (greatest value, set
-union), so a micro-batch replayed after a failure leaves the table as it was. Paths go
-through Hadoop's FileSystem API, so the table can live on any storage Spark writes to.
+"""Merging micro-batches into a keyed state table that is kept in buckets.
+
+A key's hash names its bucket. Each micro-batch is reduced to one row per key and merged with the
+buckets that hold these keys; only they are written anew, into a folder of the micro-batch. A
+list of where each bucket now lies is written last, and the newest finished list (it holds
+``_SUCCESS``) is the table. A half-written micro-batch is therefore never read, and nothing is
+overwritten. The merge functions used here are idempotent (greatest value, set union), so a
+micro-batch replayed after a failure leaves the table as it was. Paths go through Hadoop's
+FileSystem API, so the table can live on any storage Spark writes to.
 """
 
 from __future__ import annotations
@@ -16,57 +16,67 @@ import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from queuetables.streaming.runner import run_available
 
-SNAPSHOT_PREFIX = "v"
+BUCKETS = 32
+
+
+def _newest(spark: SparkSession, root: str) -> str | None:
+    """The newest complete folder under ``root``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = sorted((f.getPath().getName() for f in fs.listStatus(path)), reverse=True) if fs.exists(path) else []
+    done = lambda name: fs.exists(spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, name, "_SUCCESS")))
+    return next((os.path.join(root, name) for name in names if done(name)), None)
 
 
-def _fs(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+def bucket_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """Where each bucket of the table at ``root`` lies now."""
+    newest = _newest(spark, os.path.join(root, "_buckets"))
+    return {r["bucket"]: r["folder"] for r in spark.read.parquet(newest).collect()} if newest else {}
 
 
-def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    """The newest complete snapshot folder under ``root`` (Spark wrote its _SUCCESS)."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()),
-        reverse=True,
-    )
-    for name in names:
-        if name.startswith(SNAPSHOT_PREFIX):
-            done, _ = _fs(spark, os.path.join(root, name, "_SUCCESS"))
-            if fs.exists(done):
-                return os.path.join(root, name)
-    return None
+def read_state(spark: SparkSession, root: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+    """The table at ``root``, or some of its buckets."""
+    folders = bucket_folders(spark, root)
+    held = [folder for bucket, folder in sorted(folders.items()) if buckets is None or bucket in buckets]
+    return spark.read.schema(schema).parquet(*held) if held else spark.createDataFrame([], schema)
 
 
 def merge_stream(
     stream: DataFrame,
+    key: str,
     reduce_batch: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     root: str,
-    empty: Callable[[SparkSession], DataFrame],
+    schema: T.StructType,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Run ``stream`` to completion, merging every micro-batch into the table at ``root``.
 
-    ``reduce_batch`` turns a micro-batch into one row per key; ``merge(old, new)``
-    combines the current table with those rows (both have the table's columns).
-    Returns the final table.
+    ``reduce_batch`` turns a micro-batch into one row per ``key``; ``merge(old, new)`` combines the table's
+    rows with those; all have the columns of ``schema``. Returns the final table. A table keeps the number of
+    ``buckets`` it was begun with.
     """
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        updates = reduce_batch(batch)
-        snap = current_snapshot(spark, root)
-        old = spark.read.parquet(snap) if snap else empty(spark)
-        name = f"{SNAPSHOT_PREFIX}{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
-        merge(old, updates).write.parquet(os.path.join(root, name))
+        updates = reduce_batch(batch).persist()
+        try:
+            touched = [r[0] for r in updates.select(bucket).distinct().collect()]
+            name = f"v{epoch_id:012d}-{uuid.uuid4().hex[:8]}"
+            merged = merge(read_state(spark, root, schema, touched), updates).withColumn("bucket", bucket)
+            merged.repartition(max(1, len(touched)), "bucket").write.partitionBy("bucket").parquet(os.path.join(root, name))
+        finally:
+            updates.unpersist()
+        folders = bucket_folders(spark, root) | {b: os.path.join(root, name, f"bucket={b}") for b in touched}
+        if folders:
+            listed = spark.createDataFrame(sorted(folders.items()), "bucket int, folder string")
+            listed.coalesce(1).write.parquet(os.path.join(root, "_buckets", name))
 
     run_available(stream.writeStream.foreachBatch(write_batch), os.path.join(root, "_checkpoint"))
-    spark = stream.sparkSession
-    snap = current_snapshot(spark, root)
-    return spark.read.parquet(snap) if snap else empty(spark)
+    return read_state(stream.sparkSession, root, schema)
