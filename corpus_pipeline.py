@@ -38,10 +38,10 @@ def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source gives its share of words.
 
-    Rows that repeat a doc_id are all taken as often as the one taken most.
+    Rows that repeat a doc_id, or have none, are all taken as often as the one taken most.
     """
-    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    repeated = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     return repeated.select(docs.columns)
 
 
