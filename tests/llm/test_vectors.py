@@ -2,8 +2,10 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from queuetables.llm import topk, vectors
@@ -58,6 +60,23 @@ def test_top_inner_products_equal_all_pairs(spark, monkeypatch, slab_bytes):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_many_queries_of_a_task_are_compared_in_little_memory():
+    rng = np.random.default_rng(4)
+    n, size = 30_000, 64
+    x = np.floor(rng.normal(scale=32, size=(n, size)))
+    asks = np.arange(n) < 28_000  # the last 2,000 are candidates
+    columns = {"size": np.full(n, size), "slab": np.zeros(n, int), "block": np.zeros(n, int), "asks": asks, "vec_id": np.arange(n)}
+    table = pa.table({**columns, "vector": pa.array(list(x)), "found": np.full(n, -INF)})
+    tracemalloc.start()
+    got = pa.Table.from_batches(topk._search(iter(table.to_batches(10_000)), axes={size: np.eye(size)}, k=5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250e6
+    expected = -np.sort(-(x[:28_000] @ x[28_000:].T), axis=1)[:, :5]
+    scores = got.sort_by([("query_id", "ascending"), ("score", "descending")]).column("score").to_numpy()
+    assert (scores.reshape(-1, 5) == expected).all()
+
+
 def test_huge_products_end_at_the_largest_long(spark):
     got = topk.top_inner_products(embeddings(spark, [[1e15, 1e15]] * 2), "vec_id = 0").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 2**63 - 1)]
