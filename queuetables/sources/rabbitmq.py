@@ -13,7 +13,9 @@ message, so storing and acknowledging happen inside each task:
    or when the queue is idle.
 4. Each batch is written to a temporary Parquet file and published under its final name
    only if no file has that name yet; only the task that published it sends one
-   cumulative acknowledgement for the batch's last delivery tag.
+   cumulative acknowledgement for the batch's last delivery tag, then returns its rows.
+   A task ends after ``maxBatchesPerTask`` batches or when the queue is idle; 0 leaves only
+   the latter, so that one micro-batch drains a backlog of any length.
 5. Every task closes its channel; unacknowledged messages go back to the queue and
    arrive again with ``redelivered`` set.
 
@@ -24,13 +26,18 @@ an atomic create-if-absent (a POSIX shared file system). Batch reads
 
 The AMQP client is pluggable: ``clientFactory`` names ``module:callable`` returning a
 connection (see :class:`PikaConnection` for the interface); the default uses ``pika``.
+A client that receives messages in bulk can give its channels a method
+``get_table(queue, n, timeout_s)``: up to ``n`` messages as an Arrow table of the landing
+columns that the broker fills in.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import functools
 import importlib
+import itertools
 import json
 import os
 import re
@@ -335,13 +342,26 @@ LANDING_SCHEMA = pa.schema(
 )
 
 
-def write_landing_file(rows: list[dict], final_path: str) -> bool:
+def landing_rows(queue: str, channel_id: str, parts: list[tuple]) -> pa.Table:
+    """What a channel handed over, in parts with the time of each, as rows of a landing file."""
+    tables, rows = [], []
+    for got, received_at in parts:
+        if isinstance(got, pa.Table):
+            same = {"queue": queue, "channel_id": channel_id, "received_at": received_at}
+            columns = [pa.repeat(pa.scalar(same[f.name], f.type), len(got)) if f.name in same else got[f.name] for f in LANDING_SCHEMA]
+            tables.append(pa.Table.from_arrays(columns, schema=LANDING_SCHEMA))
+        else:
+            rows.extend(_row(queue, channel_id, d, received_at) for d in got)
+    return pa.concat_tables(tables) if tables else pa.Table.from_pylist(rows, schema=LANDING_SCHEMA)
+
+
+def write_landing_file(rows: pa.Table | list[dict], final_path: str) -> bool:
     """Write rows to a temporary file, then publish it as ``final_path`` if that is free.
 
     Returns True when this call published the file, False when another attempt had.
     """
     os.makedirs(os.path.dirname(final_path), exist_ok=True)
-    table = pa.Table.from_pylist(rows, schema=LANDING_SCHEMA)
+    table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows, schema=LANDING_SCHEMA)
     tmp = os.path.join(os.path.dirname(final_path), f".{uuid.uuid4().hex}.tmp")
     pq.write_table(table, tmp)
     try:
@@ -387,43 +407,47 @@ class QueuePartition(InputPartition):
         self.batch = batch
 
 
-def consume_batches(
+def land_batches(
     opts: QueueOptions, queue: str, folder: str, clock=time.monotonic, factory: Callable[..., Any] | None = None
-) -> list[str]:
-    """Consume and land up to ``max_batches`` batches of ``queue`` into ``folder``.
+) -> Iterator[tuple[str, pa.Table]]:
+    """Consume and land batches of ``queue`` into ``folder``; gives each one's file and rows.
 
-    Each batch is published as ``part-<n>.parquet`` and then acknowledged. Returns the
-    published files; a ``_COMPLETE`` marker records that the partition is finished.
+    Each batch is published as ``part-<n>.parquet`` and then acknowledged. Files that an
+    earlier attempt published come first and count towards ``max_batches``. A ``_COMPLETE``
+    marker records that the partition is finished.
     """
     published = landed_files(folder)
+    for path in published:
+        yield path, pq.read_table(path, schema=LANDING_SCHEMA)
     conn, channel = opts.open_channel(factory)
     try:
         channel.qos(opts.unacknowledged())
-        for n in range(len(published), opts.max_batches):
-            rows: list[dict] = []
-            last_tag = None
+        first = len(published)
+        for n in range(first, opts.max_batches) if opts.max_batches else itertools.count(first):
+            parts, taken = [], 0
             started = clock()
-            while len(rows) < opts.max_messages:
+            while taken < opts.max_messages:
                 left = opts.max_wait_ms / 1000.0 - (clock() - started)
                 if left <= 0:
                     break
-                got = fetch(channel, queue, opts.max_messages - len(rows), min(left, opts.idle_ms / 1000.0))
-                if not got:
+                get = getattr(channel, "get_table", None) or functools.partial(fetch, channel)
+                got = get(queue, opts.max_messages - taken, min(left, opts.idle_ms / 1000.0))
+                if not len(got):
                     break
-                now = dt.datetime.now(dt.timezone.utc)
-                rows.extend(_row(queue, channel.channel_id, d, now) for d in got)
-                last_tag = got[-1].delivery_tag
-            if not rows:
+                parts.append((got, dt.datetime.now(dt.timezone.utc)))
+                taken += len(got)
+            if not taken:
                 break
+            full = taken >= opts.max_messages or clock() - started >= opts.max_wait_ms / 1000.0
+            rows = landing_rows(queue, channel.channel_id, parts)
             path = os.path.join(folder, f"part-{n:05d}.parquet")
-            if write_landing_file(rows, path):
-                if opts.acknowledge:
-                    channel.ack(last_tag, multiple=True)
-                published.append(path)
-            else:
+            if not write_landing_file(rows, path):
                 # What this attempt holds goes back to the queue; a retry reads what the other landed.
                 raise RuntimeError(f"another attempt lands {folder}")
-            if len(rows) < opts.max_messages and clock() - started < opts.max_wait_ms / 1000.0:
+            if opts.acknowledge:
+                channel.ack(rows["delivery_tag"][-1].as_py(), multiple=True)
+            yield path, rows
+            if not full:
                 break
     finally:
         try:
@@ -431,13 +455,20 @@ def consume_batches(
         finally:
             conn.close()
     _mark_complete(folder)
-    return published
+
+
+def consume_batches(
+    opts: QueueOptions, queue: str, folder: str, clock=time.monotonic, factory: Callable[..., Any] | None = None
+) -> list[str]:
+    """Land batches as :func:`land_batches` does; returns the published files."""
+    return [path for path, _rows in land_batches(opts, queue, folder, clock, factory)]
 
 
 def landed_files(folder: str) -> list[str]:
     """The published files of a partition, in order; what a killed attempt left behind isn't one."""
     names = os.listdir(folder) if os.path.isdir(folder) else []
-    return sorted(os.path.join(folder, f) for f in names if re.fullmatch(r"part-\d+\.parquet", f))
+    parts = [f for f in names if re.fullmatch(r"part-\d+\.parquet", f)]
+    return [os.path.join(folder, f) for f in sorted(parts, key=lambda f: (len(f), f))]
 
 
 def fetch(channel, queue: str, n: int, timeout_s: float) -> list:
@@ -486,11 +517,12 @@ class QueueStreamReader(DataSourceStreamReader):
         """The partition's landed rows as Arrow batches, consuming the queue first if needed."""
         folder = os.path.join(self.opts.landing, partition.queue, f"batch-{partition.batch}", f"slot-{partition.slot}")
         if os.path.exists(os.path.join(folder, "_COMPLETE")):
-            files = landed_files(folder)
+            tables = (pq.read_table(f, schema=LANDING_SCHEMA) for f in landed_files(folder))
         else:
-            files = consume_batches(self.opts.for_queue(partition.queue), partition.queue, folder, factory=self.factory)
-        for f in files:
-            yield from pq.read_table(f, schema=LANDING_SCHEMA).to_batches()
+            landed = land_batches(self.opts.for_queue(partition.queue), partition.queue, folder, factory=self.factory)
+            tables = (rows for _path, rows in landed)
+        for rows in tables:
+            yield from rows.to_batches()
 
     def commit(self, end: dict) -> None:
         pass

@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from queuetables.sources import rabbitmq as R
@@ -166,3 +167,37 @@ def test_a_queue_that_is_never_acknowledged_may_send_all_its_batches():
     options = {"queue": "q", "host": "h", "maxMessagesPerBatch": "10", "maxBatchesPerTask": "3"}
     assert R.QueueOptions.parse(options).unacknowledged() == 10
     assert R.QueueOptions.parse({**options, "acknowledge": "false"}).unacknowledged() == 30
+
+
+class BulkChannel(HeldMessages):
+    """Hands out made-up messages as Arrow tables."""
+
+    def __init__(self, n):
+        self.left, self.sent, self.acked = n, 0, []
+
+    def get_table(self, queue, n, timeout_s):
+        tags = range(self.sent + 1, self.sent + min(n, self.left) + 1)
+        self.left, self.sent = self.left - len(tags), self.sent + len(tags)
+        rows = [{"delivery_tag": t, "redelivered": False, "exchange": "", "routing_key": "k", "body": b"%d" % t} for t in tags]
+        return pa.Table.from_pylist(rows, schema=R.LANDING_SCHEMA)
+
+
+def test_without_a_bound_on_batches_a_task_drains_its_queue(tmp_path):
+    channel = BulkChannel(205)
+    opts = {"queue": "q", "host": "h", "landingPath": str(tmp_path), "maxMessagesPerBatch": "2", "maxBatchesPerTask": "0"}
+    reader = R.QueueStreamReader(opts, lambda *_: SimpleNamespace(channel=lambda: channel, close=lambda: None))
+    part = R.QueuePartition("q", 0, 1)
+    first = next(reader.read(part)).to_pylist()
+    assert [r["body"] for r in first] == [b"1", b"2"] and channel.acked == [2]
+    # The first attempt ended early; the next one starts with what it landed.
+    for _ in range(2):
+        rows = [r for b in reader.read(part) for r in b.to_pylist()]
+        assert [r["delivery_tag"] for r in rows] == list(range(1, 206))
+        assert {(r["queue"], r["channel_id"]) for r in rows} == {("q", "c1")}
+    assert channel.acked == [*range(2, 206, 2), 205]
+
+
+def test_landed_files_stay_in_order_beyond_five_digits(tmp_path):
+    for n in (99_999, 100_000):
+        (tmp_path / f"part-{n:05d}.parquet").touch()
+    assert [f[-14:] for f in R.landed_files(str(tmp_path))] == ["-99999.parquet", "100000.parquet"]
