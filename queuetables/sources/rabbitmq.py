@@ -341,6 +341,13 @@ LANDING_SCHEMA = pa.schema(
     ]
 )
 
+# Columns whose values repeat from message to message. Dictionaries of the others, such as ids and
+# bodies, take time to build and make a file no smaller.
+REPEATING = [
+    "queue", "channel_id", "received_at", "exchange", "routing_key", "props.content_type", "props.content_encoding",
+    "props.app_id", "props.type", "props.priority", "props.headers.list.element.key",
+]
+
 
 def landing_rows(queue: str, channel_id: str, parts: list[tuple]) -> pa.Table:
     """What a channel handed over, in parts with the time of each, as rows of a landing file."""
@@ -363,7 +370,7 @@ def write_landing_file(rows: pa.Table | list[dict], final_path: str) -> bool:
     os.makedirs(os.path.dirname(final_path), exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(rows, schema=LANDING_SCHEMA)
     tmp = os.path.join(os.path.dirname(final_path), f".{uuid.uuid4().hex}.tmp")
-    pq.write_table(table, tmp)
+    pq.write_table(table, tmp, use_dictionary=REPEATING)
     try:
         os.link(tmp, final_path)
         return True

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from queuetables.sources import rabbitmq as R
@@ -79,6 +80,23 @@ def test_landing_file_is_published_once(scratch):
     assert [r[-1] for r in R.read_landing_file(path)] == [b"x"]
 
 
+def test_landing_files_have_dictionaries_only_where_values_repeat(scratch):
+    props = dict.fromkeys(R.PROP_FIELDS) | {"content_type": "text/plain", "headers": [{"key": "k", "value": "v"}]}
+    rows = [
+        {
+            "queue": "q", "channel_id": "c", "delivery_tag": i, "received_at": None, "redelivered": False,
+            "exchange": "x", "routing_key": "k", "props": {**props, "message_id": f"m{i}"}, "body": b"%d" % i,
+        }
+        for i in range(50)
+    ]
+    path = f"{scratch}/q/part-00000.parquet"
+    R.write_landing_file(rows, path)
+    group = pq.read_metadata(path).row_group(0)
+    columns = [group.column(i) for i in range(group.num_columns)]
+    assert {c.path_in_schema for c in columns if c.has_dictionary_page} == set(R.REPEATING)
+    assert pq.read_table(path, schema=R.LANDING_SCHEMA).to_pylist() == rows
+
+
 class HeldMessages:
     """A connection and channel that hand out one made-up message and note what is acknowledged."""
 
